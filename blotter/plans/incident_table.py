@@ -68,19 +68,23 @@ DAY_SQL = "strftime(" + EVENT_TIME_SQL + ", '%Y-%-m-%-d')"
 
 AREAS_SQL = """
 areas AS (
-  SELECT """ + LENIENT_KEY_SQL.format(c='"AREA_NUMBA"') + """ AS area_key, "COMMUNITY" FROM area_lookup),
-kept AS (
-  SELECT r.*, a."COMMUNITY" FROM current_rows r
-  JOIN areas a ON """ + STRICT_KEY_SQL.format(c="r.community_area") + """ = a.area_key)"""
+  SELECT """ + LENIENT_KEY_SQL.format(c='"AREA_NUMBA"') + """ AS area_key, "COMMUNITY" FROM area_lookup)"""
 
-PUBLISHED_SQL = """
-published AS (
+
+def kept_and_published_sql(rows: str = "current_rows", suffix: str = "") -> str:
+    """CTEs ``kept{suffix}`` (raw rows joined to areas) and ``published{suffix}`` (the nine columns)."""
+    return f"""
+kept{suffix} AS (
+  SELECT r.*, a."COMMUNITY" FROM {rows} r
+  JOIN areas a ON """ + STRICT_KEY_SQL.format(c="r.community_area") + f""" = a.area_key),
+published{suffix} AS (
   SELECT id AS "ID", case_number, arrest AS "Arrest", domestic AS "Domestic", iucr AS "IUCR",
-    """ + DAY_SQL.format(c="date") + """ AS "Date", primary_type, "COMMUNITY",
+    """ + DAY_SQL.format(c="date") + f""" AS "Date", primary_type, "COMMUNITY",
     coalesce(latitude, 'None') || ',' || coalesce(longitude, 'None') AS "Location"
-  FROM kept)"""
+  FROM kept{suffix})"""
+
 
 # WITH-clause prefix giving current_runs, current_rows, areas, kept and published.
-PUBLISHED_CTES = "WITH " + CURRENT_RUNS_SQL + "," + AREAS_SQL + "," + PUBLISHED_SQL
+PUBLISHED_CTES = "WITH " + CURRENT_RUNS_SQL + "," + AREAS_SQL + "," + kept_and_published_sql()
 
 INCIDENT_TABLE_SQL = PUBLISHED_CTES + "\nSELECT * FROM published"
