@@ -27,23 +27,14 @@ def _col(c) -> Column:
 def parse_us_time(c) -> Column:
     """Parse 'M/d/yyyy h:mm:ss a' text to a timestamp_ntz; null when it does not match.
 
-    12 AM is hour 0 and 12 PM hour 12.  Impossible calendar days (2/30) give
-    null.  No time zone is applied, so the wall-clock time is kept exactly.
+    The pattern check fixes the shape (digit counts, ranges, single spaces,
+    nothing around it) and the date check rejects impossible days (2/30), so
+    the parse itself never fails.  12 AM is hour 0.  No time zone is applied:
+    the wall-clock time is kept exactly.
     """
     c = _col(c)
-    parts = F.split(c, "[/: ]")
-    hour12 = parts.getItem(3).try_cast("int")
-    pm = F.upper(parts.getItem(6)) == F.lit("PM")
-    hour = hour12 % 12 + F.when(pm, 12).otherwise(0)
-    made = F.try_make_timestamp_ntz(
-        parts.getItem(2).try_cast("int"),
-        parts.getItem(0).try_cast("int"),
-        parts.getItem(1).try_cast("int"),
-        hour,
-        parts.getItem(4).try_cast("int"),
-        parts.getItem(5).try_cast("int"),
-    )
-    return F.when(c.rlike(EVENT_TIME_PATTERN), made)
+    valid = c.rlike(EVENT_TIME_PATTERN) & F.try_to_date(F.substring_index(c, " ", 1), "M/d/yyyy").isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(c, F.lit(EVENT_TIME_FORMAT)))
 
 
 def parse_event_time(c, formats: Sequence[str] | None = None) -> Column:

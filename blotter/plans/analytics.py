@@ -13,7 +13,10 @@ from blotter.functions import exact_decimal, is_true, normalize_type, parse_us_t
 from blotter.operators.counting import distinct_ids, share
 from blotter.plans.incident_table import EVENT_TIME_SQL, PUBLISHED_CTES, current_kept_rows, incident_table
 
-ARREST = {"arrests": is_true("Arrest")}
+
+
+def _arrests() -> dict:
+    return {"arrests": is_true("Arrest")}
 
 
 def incidents_by_area_day(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +40,7 @@ def incidents_by_type_year(spark: SparkSession, root: str) -> DataFrame:
         "primary_type": normalize_type("primary_type"),
         "year": F.substring("Date", 1, 4).try_cast("int"),
     })
-    counts = distinct_ids(pub, ["primary_type", "year"], ARREST)
+    counts = distinct_ids(pub, ["primary_type", "year"], _arrests())
     return counts.select("primary_type", "year", "incidents", "arrests",
                          share("arrests", "incidents").alias("arrest_rate"))
 
@@ -52,7 +55,7 @@ FROM published GROUP BY ALL"""
 
 def arrest_rate_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Share of distinct incidents with an arrest, per community area."""
-    counts = distinct_ids(incident_table(spark, root), ["COMMUNITY"], ARREST)
+    counts = distinct_ids(incident_table(spark, root), ["COMMUNITY"], _arrests())
     return counts.select("COMMUNITY", "incidents", "arrests", share("arrests", "incidents").alias("arrest_rate"))
 
 
