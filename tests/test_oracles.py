@@ -50,6 +50,11 @@ EXACT = [
     ("validation", "quarantine_bad_incidents", "QUARANTINE_BAD_INCIDENTS_SQL"),
     ("validation", "incident_quality_report", "INCIDENT_QUALITY_REPORT_SQL"),
     ("validation", "orphan_incidents", "ORPHAN_INCIDENTS_SQL"),
+    ("landed", "scan_feed_text_strict", "SCAN_FEED_TEXT_STRICT_SQL"),
+    ("landed", "header_check", "HEADER_CHECK_SQL"),
+    ("landed", "record_width_check", "RECORD_WIDTH_CHECK_SQL"),
+    ("landed", "feed_text_repeated_records", "FEED_TEXT_REPEATED_RECORDS_SQL"),
+    ("landed", "incident_table_from_csv", "INCIDENT_TABLE_FROM_CSV_SQL"),
 ]
 
 SETS = [s for s in ("sf0.001", "odd") if os.path.isdir(oracle.data_root(s))]
