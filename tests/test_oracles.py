@@ -55,6 +55,8 @@ EXACT = [
     ("landed", "record_width_check", "RECORD_WIDTH_CHECK_SQL"),
     ("landed", "feed_text_repeated_records", "FEED_TEXT_REPEATED_RECORDS_SQL"),
     ("landed", "incident_table_from_csv", "INCIDENT_TABLE_FROM_CSV_SQL"),
+    ("spatial", "area_from_coordinates", "AREA_FROM_COORDINATES_SQL"),
+    ("spatial", "area_coordinate_mismatch", "AREA_COORDINATE_MISMATCH_SQL"),
 ]
 
 SETS = [s for s in ("sf0.001", "odd") if os.path.isdir(oracle.data_root(s))]
