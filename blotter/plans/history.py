@@ -277,3 +277,46 @@ sides AS (SELECT *, 0 AS side FROM published_old UNION ALL SELECT *, 1 AS side F
 SELECT "ID", case_number, "Arrest", "Domestic", "IUCR", "Date", primary_type, "COMMUNITY", "Location",
   count(*) FILTER (WHERE side = 0) AS old_count, count(*) FILTER (WHERE side = 1) AS new_count
 FROM sides GROUP BY ALL HAVING count(*) FILTER (WHERE side = 0) <> count(*) FILTER (WHERE side = 1)"""
+
+
+def duplicate_incident_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """IDs linked (transitively) by a shared case number or an identical block, code and time.
+
+    cluster_id is the cluster's smallest ID as a 64-bit integer, or by text
+    when not all of its IDs are integers.
+    """
+    from blotter.operators.graph import connected_components, star_edges
+
+    feed_rows, runs = _inputs(spark, root)
+    succ = success_rows(feed_rows, runs).select(
+        F.col("id").alias("node"), "case_number", "block", "iucr", parse_us_time("date").alias("event_time"))
+    by_case = star_edges(succ.filter(F.col("case_number").isNotNull()), ["case_number"])
+    by_event = star_edges(
+        succ.filter(F.col("block").isNotNull() & F.col("iucr").isNotNull() & F.col("event_time").isNotNull()),
+        ["block", "iucr", "event_time"])
+    labels = connected_components(by_case.unionByName(by_event))
+    key = id_order_key("node")
+    per = labels.groupBy("label").agg(
+        F.count("*").alias("cluster_size"),
+        F.max(key.getField("not_int")).alias("_any_text"),
+        F.min(F.struct(key.getField("n").alias("n"), F.col("node").alias("t"))).alias("_num"),
+        F.min("node").alias("_text"))
+    per = per.withColumn("cluster_id", F.when(F.col("_any_text"), F.col("_text")).otherwise(F.col("_num.t")))
+    return (labels.join(per.filter(F.col("cluster_size") >= 2), "label")
+            .select(F.col("node").alias("ID"), "cluster_id", "cluster_size"))
+
+
+DUPLICATE_INCIDENT_CLUSTERS_SQL = "WITH RECURSIVE " + HISTORY_CTES[len("WITH "):] + """,
+nodes AS (SELECT id, case_number, block, iucr, """ + EVENT_TIME_SQL.format(c="date") + """ AS t FROM succ_rows),
+edges AS (
+  SELECT DISTINCT a.id AS s, b.id AS d FROM nodes a JOIN nodes b ON a.case_number = b.case_number WHERE a.id <> b.id
+  UNION SELECT DISTINCT a.id, b.id FROM nodes a JOIN nodes b
+    ON a.block = b.block AND a.iucr = b.iucr AND a.t = b.t WHERE a.id <> b.id),
+reach(s, d) AS (
+  SELECT s, d FROM edges UNION SELECT s, s FROM edges
+  UNION SELECT r.s, e.d FROM reach r JOIN edges e ON e.s = r.d),
+comp AS (SELECT s AS id, min(d) AS label FROM reach GROUP BY s),
+stats AS (SELECT label, count(*) AS n, bool_and(regexp_full_match(id, '[+-]?[0-9]+')) AS all_int,
+  arg_min(id, TRY_CAST(id AS BIGINT)) AS num_min, min(id) AS text_min FROM comp GROUP BY label)
+SELECT c.id AS "ID", CASE WHEN s.all_int THEN s.num_min ELSE s.text_min END AS cluster_id, s.n AS cluster_size
+FROM comp c JOIN stats s ON s.label = c.label WHERE s.n >= 2"""

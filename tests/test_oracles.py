@@ -40,6 +40,7 @@ EXACT = [
     ("history", "incident_history_scd2", "INCIDENT_HISTORY_SCD2_SQL"),
     ("history", "merge_current_incidents", "MERGE_CURRENT_INCIDENTS_SQL"),
     ("history", "published_table_diff", "PUBLISHED_TABLE_DIFF_SQL"),
+    ("history", "duplicate_incident_clusters", "DUPLICATE_INCIDENT_CLUSTERS_SQL"),
     ("values", "decode_community_area", "DECODE_COMMUNITY_AREA_SQL"),
     ("values", "coerce_area_key", "COERCE_AREA_KEY_SQL"),
     ("values", "incident_day", "INCIDENT_DAY_SQL"),
