@@ -58,6 +58,9 @@ EXACT = [
     ("landed", "incident_table_from_csv", "INCIDENT_TABLE_FROM_CSV_SQL"),
     ("spatial", "area_from_coordinates", "AREA_FROM_COORDINATES_SQL"),
     ("spatial", "area_coordinate_mismatch", "AREA_COORDINATE_MISMATCH_SQL"),
+    ("refresh", "refresh_snapshot", "REFRESH_SNAPSHOT_SQL"),
+    ("refresh", "resume_refresh", "RESUME_REFRESH_SQL"),
+    ("refresh", "incremental_refresh", "INCREMENTAL_REFRESH_SQL"),
 ]
 
 SETS = [s for s in ("sf0.001", "odd") if os.path.isdir(oracle.data_root(s))]
