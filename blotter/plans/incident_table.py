@@ -88,3 +88,49 @@ published{suffix} AS (
 PUBLISHED_CTES = "WITH " + CURRENT_RUNS_SQL + "," + AREAS_SQL + "," + kept_and_published_sql()
 
 INCIDENT_TABLE_SQL = PUBLISHED_CTES + "\nSELECT * FROM published"
+
+
+def build_from_scans(incidents: DataFrame, areas: DataFrame) -> DataFrame:
+    """The incident table from scans already typed by the fixed schemas (``read_incidents``/``read_areas``)."""
+    return (join_areas(rename_columns(incidents), areas)
+            .transform(derive_columns).transform(project_output))
+
+
+def incident_table_from_zone(spark: SparkSession, incidents_path: str, areas_path: str, **csv_options) -> DataFrame:
+    """The incident table from incident and area CSV folders read with the fixed schemas."""
+    from blotter.sources.csv import read_areas, read_incidents
+
+    return build_from_scans(read_incidents(spark, incidents_path, **csv_options),
+                            read_areas(spark, areas_path, **csv_options))
+
+
+def row_accounting(incidents: DataFrame, areas: DataFrame) -> DataFrame:
+    """One row accounting for the flagship over typed scans.
+
+    input_rows, null_key (no readable key), unknown_key (key no area has),
+    output_rows (lookup repeats multiply), null_date, none_none ('None,None')
+    and only_lon_missing (Location ends ',None' but does not start 'None').
+    With unique area keys, input_rows = output_rows + null_key + unknown_key.
+    """
+    from pyspark.sql import functions as F
+
+    from blotter.functions import incident_day_text, location_label
+    from blotter.operators.incidents import area_keys
+
+    keys = area_keys(areas).groupBy("area_key").agg(F.count("*").alias("_m"))
+    rows = incidents.join(F.broadcast(keys), incidents["Community Area"] == keys["area_key"], "left")
+    m = F.coalesce(F.col("_m"), F.lit(0))
+    loc = location_label("Latitude", "Longitude")
+
+    def weighted(cond):
+        return F.sum(F.when(cond, m).otherwise(0)).cast("bigint")
+
+    return rows.agg(
+        F.count("*").alias("input_rows"),
+        F.sum(F.col("Community Area").isNull().cast("int")).cast("bigint").alias("null_key"),
+        F.sum((F.col("Community Area").isNotNull() & F.col("_m").isNull()).cast("int")).cast("bigint")
+        .alias("unknown_key"),
+        weighted(F.lit(True)).alias("output_rows"),
+        weighted(incident_day_text("Date").isNull()).alias("null_date"),
+        weighted(loc == "None,None").alias("none_none"),
+        weighted(loc.endswith(",None") & ~loc.startswith("None")).alias("only_lon_missing"))
