@@ -1,0 +1,98 @@
+"""Extraction: read a list of remote CSV feeds in parallel, one Spark partition per feed.
+
+Each feed is fetched by the executor that reads its partition (``http(s)://``
+or ``file://`` addresses through urllib), parsed with the standard CSV
+dialect (doubled quotes, quoted line breaks), capped at the feed's row
+limit, bound by position to the 30 raw columns (short records padded with
+nulls, extra fields dropped, empty fields null) and tagged with its feed.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from blotter.schemas import RAW_INCIDENT_COLUMNS
+
+SOURCE_NAME = "incident_feeds"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """One remote feed: its number, address and row cap (None: whole file)."""
+
+    feed: int
+    uri: str
+    limit: int | None = None
+
+
+class FeedPartition(InputPartition):
+    def __init__(self, feed: int, uri: str, limit: int | None):
+        super().__init__(feed)
+        self.feed, self.uri, self.limit = feed, uri, limit
+
+
+class FeedReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.feeds = json.loads(options["feeds"])
+        self.columns = json.loads(options["columns"])
+        self.header = options.get("header", "true").lower() == "true"
+        self.timeout = float(options.get("timeout", "600"))
+
+    def partitions(self) -> Sequence[InputPartition]:
+        return [FeedPartition(f["feed"], f["uri"], f.get("limit")) for f in self.feeds]
+
+    def read(self, partition: FeedPartition) -> Iterator[tuple]:
+        import csv
+        import io
+        import urllib.request
+
+        width = len(self.columns)
+        with urllib.request.urlopen(partition.uri, timeout=self.timeout) as resp:
+            text = io.TextIOWrapper(resp, encoding="utf-8-sig", newline="")
+            records = csv.reader(text)
+            if self.header:
+                next(records, None)
+            kept = 0
+            for fields in records:
+                if not fields:
+                    continue
+                if partition.limit is not None and kept >= partition.limit:
+                    break
+                values = [v if v != "" else None for v in fields[:width]]
+                values += [None] * (width - len(values))
+                kept += 1
+                yield (partition.feed, *values)
+
+
+class FeedSource(DataSource):
+    """``spark.read.format('incident_feeds')``: options ``feeds`` and ``columns`` as JSON lists."""
+
+    @classmethod
+    def name(cls) -> str:
+        return SOURCE_NAME
+
+    def schema(self) -> str:
+        columns = json.loads(self.options["columns"])
+        return "feed int, " + ", ".join(f"`{c}` string" for c in columns)
+
+    def reader(self, schema) -> DataSourceReader:
+        return FeedReader(self.options)
+
+
+def read_feeds(spark: SparkSession, feeds: Sequence[Feed], columns: Sequence[str] = RAW_INCIDENT_COLUMNS,
+               header: bool = True) -> DataFrame:
+    """All feeds as one DataFrame (feed + text columns), each feed read by its own task."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(FeedSource)
+    spec = [{"feed": f.feed, "uri": f.uri, "limit": f.limit} for f in feeds]
+    return (spark.read.format(SOURCE_NAME)
+            .option("feeds", json.dumps(spec)).option("columns", json.dumps(list(columns)))
+            .option("header", str(header).lower()).load())

@@ -61,6 +61,12 @@ EXACT = [
     ("refresh", "refresh_snapshot", "REFRESH_SNAPSHOT_SQL"),
     ("refresh", "resume_refresh", "RESUME_REFRESH_SQL"),
     ("refresh", "incremental_refresh", "INCREMENTAL_REFRESH_SQL"),
+    ("steps", "renamed_rows", "RENAMED_ROWS_SQL"),
+    ("steps", "derived_rows", "DERIVED_ROWS_SQL"),
+    ("steps", "joined_rows", "JOINED_ROWS_SQL"),
+    ("steps", "typed_fields", "TYPED_FIELDS_SQL"),
+    ("steps", "land_raw_rows", "LAND_RAW_ROWS_SQL"),
+    ("steps", "compact_output", "COMPACT_OUTPUT_SQL"),
 ]
 
 SETS = [s for s in ("sf0.001", "odd") if os.path.isdir(oracle.data_root(s))]
