@@ -54,7 +54,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def exact_lower_median(df: DataFrame, keys: Sequence[str], value: str, bucket_width: int = 3600) -> DataFrame:
-    """Per group: row count and the lower median of an integer ``value`` (position ceil(n/2)).
+    """Per group: row count, lower median (position ceil(n/2)) and maximum of an integer ``value``.
 
     Two passes over counts, never over a sorted group: (1) counts per
     (group, value // bucket_width) locate the bucket holding the median and
@@ -65,20 +65,21 @@ def exact_lower_median(df: DataFrame, keys: Sequence[str], value: str, bucket_wi
     keys = list(keys)
     rows = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     rows = rows.withColumn("_b", F.floor(F.col("_v") / bucket_width).cast("bigint"))
-    buckets = rows.groupBy(*keys, "_b").agg(F.count("*").alias("_n"))
+    buckets = rows.groupBy(*keys, "_b").agg(F.count("*").alias("_n"), F.max("_v").alias("_top"))
     order = Window.partitionBy(*keys).orderBy("_b")
     total = Window.partitionBy(*keys)
     located = (buckets
                .withColumn("_cum", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
                .withColumn("rows", F.sum("_n").over(total))
+               .withColumn("maximum", F.max("_top").over(total))
                .withColumn("_k", F.ceil(F.col("rows") / 2).cast("bigint"))
                .filter((F.col("_cum") - F.col("_n") < F.col("_k")) & (F.col("_cum") >= F.col("_k")))
-               .select(*keys, "_b", "rows", (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_r")))
+               .select(*keys, "_b", "rows", "maximum", (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_r")))
     inside = (join_null_safe(rows, located.select(*keys, "_b"), [*keys, "_b"], "left_semi")
               .groupBy(*keys, "_v").agg(F.count("*").alias("_n")))
     vorder = Window.partitionBy(*keys).orderBy("_v")
     picked = (join_null_safe(inside, located.drop("_b"), keys)
               .withColumn("_cum", F.sum("_n").over(vorder.rowsBetween(Window.unboundedPreceding, 0)))
               .filter((F.col("_cum") - F.col("_n") < F.col("_r")) & (F.col("_cum") >= F.col("_r")))
-              .select(*keys, "rows", F.col("_v").alias("median")))
+              .select(*keys, "rows", F.col("_v").alias("median"), "maximum"))
     return picked

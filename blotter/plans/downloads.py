@@ -14,7 +14,7 @@ from blotter.functions import (
     street_of,
 )
 from blotter.operators.counting import distinct_ids
-from blotter.operators.ranking import exact_lower_median, global_row_number, join_null_safe
+from blotter.operators.ranking import exact_lower_median, global_row_number
 from blotter.operators.runs import current_attempts, current_rows
 from blotter.plans.incident_table import CURRENT_RUNS_SQL, EVENT_TIME_SQL
 from blotter.schemas import RAW_INCIDENT_COLUMNS
@@ -107,10 +107,8 @@ def report_lag_by_type(spark: SparkSession, root: str) -> DataFrame:
     rows = current_download_rows(spark, root).select(*RAW_INCIDENT_COLUMNS).distinct()
     lagged = _lag_rows(rows).withColumn("primary_type", normalize_type("primary_type"))
     med = exact_lower_median(lagged, ["primary_type"], "lag_seconds")
-    mx = lagged.groupBy("primary_type").agg(F.max("lag_seconds").alias("_max"))
-    return join_null_safe(med, mx, ["primary_type"]).select(
-        "primary_type", "rows", (F.col("median") / 3600.0).alias("median_lag_hours"),
-        (F.col("_max") / 3600.0).alias("max_lag_hours"))
+    return med.select("primary_type", "rows", (F.col("median") / 3600.0).alias("median_lag_hours"),
+                      (F.col("maximum") / 3600.0).alias("max_lag_hours"))
 
 
 REPORT_LAG_BY_TYPE_SQL = CURRENT_CTES + """,

@@ -223,10 +223,12 @@ def merge_current_incidents(spark: SparkSession, root: str) -> DataFrame:
     first attempt of the unbroken run of attempts, ending at the current
     one, that all hold exactly the key's final content.
     """
-    seqd = _sequenced_rows(spark, root)
+    feed_rows, runs = _inputs(spark, root)
+    order = attempt_order(runs)
+    seqd = rows_of(feed_rows, order.drop("feed"), keep=("seq",))
     content = seqd.groupBy("feed", "id", "seq", "run_id").agg(
         F.sort_array(F.collect_set(F.struct(*RAW))).alias("_content"), F.max("updated_on").alias("_upd"))
-    last = seqd.groupBy("feed").agg(F.max("seq").alias("_last"))
+    last = order.groupBy("feed").agg(F.max("seq").alias("_last"))
     final = (content.join(F.broadcast(last), "feed").filter(F.col("seq") == F.col("_last"))
              .select("feed", "id", F.col("_content").alias("_final"), F.col("_upd").alias("updated_on"), "_last"))
     same = content.join(final, ["feed", "id"]).filter(F.col("_content") == F.col("_final"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.schemas import RAW_INCIDENT_COLUMNS
+
 INCIDENT_FEED = "incident_feed"
 FEED_TEXT = "feed_text"
 AREA_LOOKUP = "area_lookup"
@@ -11,9 +13,26 @@ FEED_CATALOG = "feed_catalog"
 FEED_RUNS = "feed_runs"
 
 
+# Declared schemas of the stored tables: reading with them skips the footer
+# scan Spark otherwise runs to infer a schema, once per read.
+STORED_SCHEMAS = {
+    INCIDENT_FEED: "run_id bigint, feed int, " + ", ".join(f"{c} string" for c in RAW_INCIDENT_COLUMNS),
+    FEED_TEXT: "file_id bigint, line_no int, run_id bigint, feed int, line string",
+    AREA_LOOKUP: ", ".join(f"{c} string" for c in ("the_geom", "PERIMETER", "AREA", "COMAREA", "COMAREA_ID",
+                                                    "AREA_NUMBA", "COMMUNITY", "AREA_NUM_1", "SHAPE_AREA",
+                                                    "SHAPE_LEN")),
+    FEED_CATALOG: "feed int, kind string, dataset string, uri string, row_limit int",
+    FEED_RUNS: "run_id bigint, feed int, run_day date, attempt int, status string, started_at timestamp, "
+               "finished_at timestamp",
+}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One stored table, ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """One stored table, ``<root>/<name>.parquet``, read with its declared schema."""
+    reader = spark.read
+    if name in STORED_SCHEMAS:
+        reader = reader.schema(STORED_SCHEMAS[name])
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def incident_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -45,9 +45,9 @@ def test_exact_lower_median_matches_brute_force(spark):
     rows += [(None, v) for v in (5, 1, 9, 7)] + [("one", 42)] + [("even", v) for v in (10, 20, 30, 40)]
     rows += [("hot", None)]
     df = spark.createDataFrame(rows, "k string, v bigint")
-    got = {(r.k, r.rows, r.median) for r in exact_lower_median(df, ["k"], "v", bucket_width=100).collect()}
+    got = {(r.k, r.rows, r.median, r.maximum) for r in exact_lower_median(df, ["k"], "v", bucket_width=100).collect()}
     want = set()
     for k in {r[0] for r in rows}:
         vals = sorted(v for kk, v in rows if kk == k and v is not None)
-        want.add((k, len(vals), vals[(len(vals) + 1) // 2 - 1]))
+        want.add((k, len(vals), vals[(len(vals) + 1) // 2 - 1], vals[-1]))
     assert got == want
