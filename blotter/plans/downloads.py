@@ -82,17 +82,16 @@ def approx_top_streets(spark: SparkSession, root: str, min_share: float = 0.01,
 
     Distinct IDs per street and overall come from HLL sketches merged map-side;
     the cut is placed just below ``min_share`` (at 0.9 of it) so that sketch
-    error cannot drop a qualifying street.
+    error cannot drop a qualifying street.  The overall estimate is one
+    number, read from a one-row aggregate and applied as a literal.
     """
     rows = (current_download_rows(spark, root)
             .withColumn("street", street_of("block"))
             .filter(F.col("street").isNotNull()))
     est = F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double")
-    per_street = rows.groupBy("street").agg(est.alias("approx_incidents")).withColumn("_one", F.lit(1))
-    total = rows.agg(est.alias("_total")).withColumn("_one", F.lit(1))
-    return (per_street.join(F.broadcast(total), "_one")
-            .filter(F.col("approx_incidents") >= F.col("_total") * (0.9 * min_share))
-            .select("street", "approx_incidents"))
+    total = rows.agg(est).first()[0] or 0.0
+    return (rows.groupBy("street").agg(est.alias("approx_incidents"))
+            .filter(F.col("approx_incidents") >= F.lit(total * 0.9 * min_share)))
 
 
 APPROX_TOP_STREETS_SQL = CURRENT_CTES + """,
@@ -280,16 +279,15 @@ def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     feeds = tables.feed_catalog(spark, root).filter(F.col("kind") == "incidents").select("feed")
     cur = current_attempts(runs).select("feed", F.col("run_id").alias("current_run_id"),
                                         F.col("run_day").alias("current_day"), F.col("started_at").alias("_start"))
-    last_day = runs.agg(F.max("run_day").alias("_last")).withColumn("_one", F.lit(1))
+    last_day = runs.agg(F.max("run_day")).first()[0]
     failed = (runs.filter(F.col("status") != "success").alias("r")
               .join(cur.alias("c"), (F.col("r.feed") == F.col("c.feed")) & (F.col("r.started_at") > F.col("c._start")))
               .groupBy(F.col("r.feed").alias("feed")).agg(F.count("*").alias("failed_since")))
     newest = (current_rows(tables.incident_feed(spark, root), runs)
               .groupBy("feed").agg(F.max(F.to_date(parse_us_time("date"))).alias("newest_event_day")))
-    out = (feeds.join(cur, "feed", "left").withColumn("_one", F.lit(1))
-           .join(F.broadcast(last_day), "_one").join(failed, "feed", "left").join(newest, "feed", "left"))
+    out = feeds.join(cur, "feed", "left").join(failed, "feed", "left").join(newest, "feed", "left")
     return out.select("feed", "current_run_id", "current_day",
-                      F.date_diff("_last", "current_day").cast("int").alias("lag_days"),
+                      F.date_diff(F.lit(last_day), "current_day").cast("int").alias("lag_days"),
                       F.when(F.col("current_run_id").isNull(), F.lit(None).cast("bigint"))
                       .otherwise(F.coalesce("failed_since", F.lit(0))).cast("bigint").alias("failed_since"),
                       "newest_event_day")

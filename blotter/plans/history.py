@@ -257,9 +257,8 @@ def published_table_diff(spark: SparkSession, root: str) -> DataFrame:
     """Multiset difference of the incident table between the two latest run days' refreshes."""
     feed_rows, runs = _inputs(spark, root)
     areas = tables.area_lookup(spark, root)
-    last_day = runs.agg(F.max("run_day").alias("_last")).withColumn("_one", F.lit(1))
-    before = (runs.withColumn("_one", F.lit(1)).join(F.broadcast(last_day), "_one")
-              .filter(F.col("run_day") < F.col("_last")).drop("_one", "_last"))
+    last_day = runs.agg(F.max("run_day")).first()[0]
+    before = runs.filter(F.col("run_day") < F.lit(last_day))
     old = build_incident_table(rows_of(feed_rows, current_attempts(before)), areas).withColumn("_side", F.lit(0))
     new = build_incident_table(rows_of(feed_rows, current_attempts(runs)), areas).withColumn("_side", F.lit(1))
     counts = old.unionByName(new).groupBy(*OUTPUT_COLUMNS).agg(
