@@ -7,7 +7,7 @@ the job's progress: a rerun skips feeds whose landed attempt is already the
 one to land, so a refresh can stop after any feed and resume without landing
 a feed twice or losing one, and running it twice changes nothing.
 
-The run log is metadata (one row per attempt), so the driver reads the few
+The run log is metadata (one row per attempt), so the Spark driver reads the few
 attempts to apply and drives one landing job per feed.
 """
 
