@@ -49,3 +49,11 @@ def test_sources_are_recorded_per_part(spark, scratch):
     land_raw(_rows(spark, [(0, "1", "a")]), zone, "crime", feeds=[0], sources={0: 11})
     land_raw(_rows(spark, [(1, "2", "b")]), zone, "crime", feeds=[1], sources={1: 22})
     assert SnapshotTable(spark, f"{zone}/crime").sources() == {"0": "11", "1": "22"}
+
+
+def test_publish_table_replaces_catalog_table(spark, scratch):
+    from blotter.sinks.tables import publish_table
+
+    publish_table(_rows(spark, [(0, "1", "a")]), "blotter_publish_check", path=f"{scratch}/t")
+    publish_table(_rows(spark, [(1, "2", "b")]), "blotter_publish_check", path=f"{scratch}/t")
+    assert [tuple(r) for r in spark.table("blotter_publish_check").collect()] == [(1, "2", "b")]
