@@ -7,9 +7,11 @@ header and blank lines, honours doubled quotes and joins a record whose
 quoted field spans lines, then binds fields by position.
 
 A record spans lines while a quote is open; whether one is open before a
-line is the parity of the quotes on all earlier lines of the file, a
-running sum in line order within the file.  Only records that span lines
-are regrouped (a shuffle of those lines alone); all other lines are parsed
+line is the parity of the quotes on all earlier lines of the file.  That
+running sum is computed in two levels -- totals per block of lines, offsets
+per block, then a window inside each block -- so one very large file is
+spread over many tasks instead of one.  Only records that span lines are
+regrouped (a shuffle of those lines alone); all other lines are parsed
 where they are.
 """
 
@@ -40,17 +42,40 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_id", "line_no"]).withColumn("line", F.regexp_replace(no_bom, "\r\\z", ""))
 
 
-def strict_records(lines: DataFrame) -> DataFrame:
+def running_before(df: DataFrame, part: str, order: str, value: str, agg, name: str,
+                   inclusive: bool = False, block: int = 1 << 16) -> DataFrame:
+    """Running ``agg`` (sum or max) of ``value`` over earlier rows of the same ``part``, in ``order``.
+
+    Rows are grouped in blocks of ``block`` consecutive ``order`` values: a
+    small table of per-block aggregates gives each block's offset, and a
+    window inside the block finishes the job, so no task holds more than one
+    block of one part.  ``inclusive`` counts the row itself.
+    """
+    df = df.withColumn("_blk", F.floor(F.col(order) / block))
+    blocks = df.groupBy(part, "_blk").agg(agg(value).alias("_agg"))
+    before_blocks = Window.partitionBy(part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(part, "_blk", agg("_agg").over(before_blocks).alias("_off"))
+    end = 0 if inclusive else -1
+    inside = Window.partitionBy(part, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    local = agg(value).over(inside)
+    if agg is F.sum:
+        combined = F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(local, F.lit(0))
+    else:
+        combined = F.greatest(F.col("_off"), local)
+    return df.join(offsets, [part, "_blk"]).withColumn(name, combined).drop("_blk", "_off")
+
+
+def strict_records(lines: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Records of landed files: (file_id, line_no of first line, run_id, feed, text, is_header).
 
     Blank lines outside quotes are dropped; a record spanning lines has its
     lines joined with '\\n'.
     """
     clean = clean_lines(lines).withColumn("_odd", (_quotes(F.col("line")) % 2).cast("int"))
-    w = Window.partitionBy("file_id").orderBy("line_no")
-    opened = F.coalesce(F.sum("_odd").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2 == 1
-    marked = (clean.withColumn("_cont", opened)
-              .withColumn("_rec", F.sum((~F.col("_cont")).cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    parity = running_before(clean, "file_id", "line_no", "_odd", F.sum, "_before", block=block)
+    marked = parity.withColumn("_cont", F.col("_before") % 2 == 1)
+    starts = marked.withColumn("_start", F.when(~F.col("_cont"), F.col("line_no")))
+    marked = running_before(starts, "file_id", "line_no", "_start", F.max, "_rec", inclusive=True, block=block)
     single = marked.filter(~F.col("_cont") & (F.col("_odd") == 0)).select(
         "file_id", "line_no", "run_id", "feed", F.col("line").alias("text"))
     spanning = (marked.filter(F.col("_cont") | (F.col("_odd") == 1))
