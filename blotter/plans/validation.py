@@ -70,7 +70,9 @@ def quarantine_bad_incidents(spark: SparkSession, root: str, out: str | None = N
     return spark.read.parquet(path)
 
 
-QUARANTINE_BAD_INCIDENTS_SQL = "WITH " + CURRENT_RUNS_SQL + "," + AREAS_SQL + """,
+def quarantine_sql(rows_cte: str) -> str:
+    """DuckDB statement of the quarantine over the rows a ``current_rows`` CTE defines."""
+    return "WITH " + rows_cte + "," + AREAS_SQL + """,
 keys AS (SELECT DISTINCT area_key FROM areas WHERE area_key IS NOT NULL),
 k AS (SELECT r.*, """ + STRICT_KEY_SQL.format(c="r.community_area") + """ AS key FROM current_rows r),
 tagged AS (SELECT feed, run_id, id AS "ID", community_area AS community_area_text, date AS date_text,
@@ -79,11 +81,15 @@ tagged AS (SELECT feed, run_id, id AS "ID", community_area AS community_area_tex
     CASE WHEN community_area <> '' AND key IS NULL THEN 'key_invalid' END,
     CASE WHEN key IS NOT NULL AND key NOT IN (SELECT area_key FROM keys) THEN 'key_unknown' END,
     CASE WHEN date IS NULL OR date = '' THEN 'date_missing' END,
-    CASE WHEN date <> '' AND (""" + EVENT_TIME_SQL.format(c="date") + """) IS NULL THEN 'date_invalid' END], lambda x: x IS NOT NULL) AS reasons
+    CASE WHEN date <> '' AND (""" + EVENT_TIME_SQL.format(c="date") + """) IS NULL THEN 'date_invalid' END],
+    lambda x: x IS NOT NULL) AS reasons
   FROM k)
 SELECT * FROM tagged WHERE len(reasons) > 0"""
 
 
+QUARANTINE_BAD_INCIDENTS_SQL = quarantine_sql(CURRENT_RUNS_SQL)
+
+
 def incident_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per feed's current download: rows read, keys lost by cause, rows published, derived gaps."""
     rows = current_incident_rows(spark, root)
