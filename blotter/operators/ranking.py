@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def global_row_number(df: DataFrame, group: str, order: Sequence[Column], name: str = "row_number",
-                      num_partitions: int | None = None) -> DataFrame:
+                      num_partitions: int | None = None, keep: Sequence[str] | None = None) -> DataFrame:
     """Row number 1..n within each ``group`` value in ``order``, computed without a per-group window.
 
     Rows are range-partitioned on (group, order) and sorted within partitions;
@@ -27,14 +27,18 @@ def global_row_number(df: DataFrame, group: str, order: Sequence[Column], name:
     rows are checkpointed to the shared checkpoint folder before both uses:
     offsets and positions then describe the same partitions, also after an
     executor is lost.  Rows equal in every order column are interchangeable.
+    ``keep`` limits the columns carried past the sort (and written to the
+    checkpoint) to those the caller needs; by default all are kept.
     """
     keys = [F.col(group)] + list(order)
     n = num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     placed = (df.repartitionByRange(int(n), *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-              .checkpoint(eager=True))
+              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    if keep is not None:
+        placed = placed.select(*dict.fromkeys([group, *keep, "_pid", "_pos"]))
+    placed = placed.checkpoint(eager=True)
     stats = placed.groupBy("_pid", group).agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))

@@ -224,7 +224,7 @@ def cap_per_feed(spark: SparkSession, root: str) -> DataFrame:
     caps = tables.feed_catalog(spark, root).select("feed", "row_limit")
     key = id_order_key("id")
     order = [key.getField("not_int"), key.getField("n"), key.getField("text")] + [F.col(c).asc_nulls_first() for c in RAW_INCIDENT_COLUMNS]
-    ranked = global_row_number(rows, "feed", order, name="row_rank")
+    ranked = global_row_number(rows, "feed", order, name="row_rank", keep=["run_id", "id"])
     capped = ranked.join(F.broadcast(caps), "feed", "left").filter(
         F.col("row_limit").isNull() | (F.col("row_rank") <= F.col("row_limit")))
     return capped.select("feed", "run_id", F.col("id").alias("ID"), "row_rank")
