@@ -72,7 +72,7 @@ def compact_output(spark: SparkSession, root: str, num_files: int = 1) -> DataFr
     target = fresh_dir(spark, "compact")
     publish(incident_table(spark, root), target, num_files=num_files)
     token = SnapshotTable(spark, target).manifest()[1][0].token
-    files = len(spark.read.parquet(f"{target}/data/{token}").inputFiles())
+    files = len(spark.read.parquet(f"{target}/data/_write={token}").inputFiles())
     return read_published(spark, target).withColumn("files", F.lit(files))
 
 

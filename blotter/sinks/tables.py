@@ -2,12 +2,15 @@
 
 Layout of a table folder::
 
-    <path>/data/<token>/...        files of one write (optionally partitioned by a key column)
-    <path>/_log/v=<version>/*.json manifest of one version: one row per part
+    <path>/data/[<key>=<k>/]_write=<token>/...   files of one write, per key value
+    <path>/_log/v=<version>/*.json               manifest of one version: one row per part
 
 A version's manifest lists every part of the table (for a table split by
 feed, one part per feed, each naming the write it comes from and the
-download it was made from).  Readers take the highest committed version.
+download it was made from).  Readers take the highest committed version
+and read it in one scan of ``data/``: the manifest's (key, write) pairs
+become a filter on partition columns, so only those folders are listed
+and read, however many writes the table has had.
 Writers put data in a fresh folder first and commit the next version with
 ``errorifexists``: a failed write leaves the previous version as it was, a
 concurrent writer of the same version fails instead of overwriting, and a
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WHOLE = "*"
+WRITE = "_write"
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("v", T.LongType()),
@@ -96,9 +100,15 @@ class SnapshotTable:
 
     def write(self, df: DataFrame, key_column: str | None = None, num_files: int | None = None,
               fmt: str = "parquet") -> str:
-        """Write ``df`` to a fresh data folder (partitioned by ``key_column``); returns its token."""
+        """Add ``df`` as a new write (folders ``_write=<token>``, under ``key_column`` folders); returns the token.
+
+        Writes only ever add folders named by a fresh token, so appending to
+        ``data/`` never touches rows of another write.
+        """
         token = uuid.uuid4().hex
-        write_table(df, f"{self.path}/data/{token}", fmt, num_files, [key_column] if key_column else [])
+        tagged = compact(df, num_files).withColumn(WRITE, F.lit(token))
+        cols = ([key_column] if key_column else []) + [WRITE]
+        tagged.write.format(fmt).mode("append").partitionBy(*cols).save(f"{self.path}/data")
         return token
 
     def commit(self, parts: Iterable[Part], schema: T.StructType, expected_version: int | None = None) -> int:
@@ -113,27 +123,23 @@ class SnapshotTable:
         return new
 
     def read(self, fmt: str = "parquet") -> DataFrame:
-        """The latest committed version as one DataFrame."""
+        """The latest committed version as one DataFrame (one scan, pruned to the named writes)."""
         _, parts, schema_json = self.manifest()
         if schema_json is None:
             raise FileNotFoundError(f"no committed version under {self.path}")
         schema = T.StructType.fromJson(json.loads(schema_json))
-        frames = []
-        by_token: dict[tuple[str, str | None], list[str]] = {}
-        for p in parts:
-            if p.token is not None:
-                by_token.setdefault((p.token, p.key_column), []).append(p.key)
-        for (token, key_column), keys in sorted(by_token.items()):
-            df = self.spark.read.schema(schema).format(fmt).load(f"{self.path}/data/{token}")
-            if key_column is not None:
-                df = df.filter(F.col(key_column).cast("string").isin(keys))
-            frames.append(df.select(*schema.fieldNames()))
-        if not frames:
+        live = [p for p in parts if p.token is not None]
+        if not live:
             return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        key_column = live[0].key_column
+        stored = T.StructType(list(schema.fields) + [T.StructField(WRITE, T.StringType())])
+        df = self.spark.read.schema(stored).format(fmt).load(f"{self.path}/data")
+        if key_column is None:
+            chosen = F.col(WRITE).isin(sorted({p.token for p in live}))
+        else:
+            pairs = sorted({f"{p.key}/{p.token}" for p in live})
+            chosen = F.concat(F.col(key_column).cast("string"), F.lit("/"), F.col(WRITE)).isin(pairs)
+        return df.filter(chosen).select(*schema.fieldNames())
 
     def sources(self) -> dict[str, str | None]:
         """Per part key, the source recorded when it was committed."""

@@ -22,7 +22,7 @@ def test_publish_writes_one_file_by_default(spark, scratch):
     publish(_rows(spark, [(i % 3, str(i), "x") for i in range(50)]).repartition(4), target)
     table = SnapshotTable(spark, target)
     token = table.manifest()[1][0].token
-    files = spark.read.parquet(f"{target}/data/{token}").inputFiles()
+    files = spark.read.parquet(f"{target}/data/_write={token}").inputFiles()
     assert len(files) == 1
 
 
@@ -57,3 +57,20 @@ def test_publish_table_replaces_catalog_table(spark, scratch):
     publish_table(_rows(spark, [(0, "1", "a")]), "blotter_publish_check", path=f"{scratch}/t")
     publish_table(_rows(spark, [(1, "2", "b")]), "blotter_publish_check", path=f"{scratch}/t")
     assert [tuple(r) for r in spark.table("blotter_publish_check").collect()] == [(1, "2", "b")]
+
+
+def test_read_is_one_pruned_scan(spark, scratch):
+    zone = f"{scratch}/raw"
+    for i in range(4):
+        land_raw(_rows(spark, [(i % 2, str(i), "v")]), zone, "crime", feeds=[i % 2])
+    df = read_raw(spark, zone, "crime")
+    assert sorted(tuple(r) for r in df.collect()) == [(0, "2", "v"), (1, "3", "v")]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Union" not in plan
+
+
+def test_first_write_may_be_empty(spark, scratch):
+    target = f"{scratch}/pub"
+    publish(_rows(spark, []), target)
+    assert read_published(spark, target).count() == 0
+    assert read_published(spark, target).columns == ["feed", "id", "v"]
