@@ -221,23 +221,32 @@ def merge_current_incidents(spark: SparkSession, root: str) -> DataFrame:
 
     For each key of a current download: its greatest raw updated_on, and the
     first attempt of the unbroken run of attempts, ending at the current
-    one, that all hold exactly the key's final content.
+    one, that all hold exactly the key's final content.  Contents are
+    compared as sets by counting: each distinct row carries the attempts
+    holding it, and an attempt holds the final content when it has as many
+    rows as the final download and all of them are final rows.
     """
     feed_rows, runs = _inputs(spark, root)
     order = attempt_order(runs)
-    seqd = rows_of(feed_rows, order.drop("feed"), keep=("seq",))
-    content = seqd.groupBy("feed", "id", "seq", "run_id").agg(
-        F.sort_array(F.collect_set(F.struct(*RAW))).alias("_content"), F.max("updated_on").alias("_upd"))
     last = order.groupBy("feed").agg(F.max("seq").alias("_last"))
-    final = (content.join(F.broadcast(last), "feed").filter(F.col("seq") == F.col("_last"))
-             .select("feed", "id", F.col("_content").alias("_final"), F.col("_upd").alias("updated_on"), "_last"))
-    same = content.join(final, ["feed", "id"]).filter(F.col("_content") == F.col("_final"))
+    seqd = rows_of(feed_rows, order.drop("feed"), keep=("seq",))
+    per_row = (seqd.groupBy("feed", *RAW).agg(F.collect_set("seq").alias("_seqs"))
+               .join(F.broadcast(last), "feed")
+               .withColumn("_final", F.array_contains("_seqs", F.col("_last")).cast("int")))
+    held = per_row.select("feed", "id", "updated_on", "_final", "_last", F.explode("_seqs").alias("seq"))
+    per_seq = held.groupBy("feed", "id", "seq", "_last").agg(
+        F.count("*").alias("_n"), F.sum("_final").alias("_m"),
+        F.max(F.when(F.col("_final") == 1, F.col("updated_on"))).alias("_upd"))
+    final = per_seq.filter(F.col("seq") == F.col("_last")).select(
+        "feed", "id", F.col("_n").alias("_nf"), F.col("_upd").alias("updated_on"))
+    same = per_seq.join(final, ["feed", "id"]).filter((F.col("_n") == F.col("_nf")) & (F.col("_m") == F.col("_nf")))
     w = Window.partitionBy("feed", "id").orderBy("seq")
     isl = same.withColumn("_island", F.col("seq") - F.row_number().over(w))
     runs_ = isl.groupBy("feed", "id", "_island", "updated_on", "_last").agg(
-        F.max("seq").alias("_end"), F.min(F.struct("seq", "run_id")).alias("_start"))
-    return (runs_.filter(F.col("_end") == F.col("_last"))
-            .select("feed", F.col("id").alias("ID"), "updated_on", F.col("_start.run_id").alias("last_changed_run")))
+        F.max("seq").alias("_end"), F.min("seq").alias("_start"))
+    starts = F.broadcast(order.select("feed", F.col("seq").alias("_start"), F.col("run_id").alias("last_changed_run")))
+    return (runs_.filter(F.col("_end") == F.col("_last")).join(starts, ["feed", "_start"])
+            .select("feed", F.col("id").alias("ID"), "updated_on", "last_changed_run"))
 
 
 MERGE_CURRENT_INCIDENTS_SQL = HISTORY_CTES + """,
