@@ -189,19 +189,27 @@ FROM per_id WHERE np = 0 OR nc = 0 OR nc <> nb OR np <> nb"""
 def incident_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct version of each incident with the run days it was valid in its feed.
 
-    A version held by consecutive success attempts forms one stretch (gaps and
-    islands: seq minus its row number is constant within a stretch).
+    Each version (a distinct row) gathers the small, sorted set of attempts
+    holding it in one aggregation; a stretch starts where an attempt does
+    not follow the previous one and ends where the next does not follow it,
+    so a version that reappears after a gap starts a new row.
     """
     feed_rows, runs = _inputs(spark, root)
     order = attempt_order(runs).select("feed", "seq", "run_day", "run_id")
-    versions = rows_of(feed_rows, order.drop("feed"), keep=("seq",)).select("feed", "seq", *RAW).distinct()
-    w = Window.partitionBy("feed", *RAW).orderBy("seq")
-    islands = versions.withColumn("_island", F.col("seq") - F.row_number().over(w))
-    stretches = islands.groupBy("feed", *RAW, "_island").agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"))
+    rows = rows_of(feed_rows, order.drop("feed"), keep=("seq",))
+    versions = rows.groupBy("feed", *RAW).agg(F.sort_array(F.collect_set("seq")).alias("_s"))
+    s = F.col("_s")
+    idx = F.sequence(F.lit(0), F.size(s) - 1)
+    firsts = F.filter(idx, lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1) + 1))
+    lasts = F.filter(idx, lambda i: (i == F.size(s) - 1) | (F.get(s, i + 1) != F.get(s, i) + 1))
+    stretches = F.arrays_zip(F.transform(firsts, lambda i: F.get(s, i)).alias("first"),
+                             F.transform(lasts, lambda i: F.get(s, i)).alias("last"))
+    spans = versions.select("feed", *RAW, F.explode(stretches).alias("_st")).select(
+        "feed", *RAW, F.col("_st.first").alias("_first"), F.col("_st.last").alias("_last"))
     days = F.broadcast(order.select("feed", "seq", "run_day"))
     start = days.select("feed", F.col("seq").alias("_first"), F.col("run_day").alias("valid_from"))
     end = days.select("feed", (F.col("seq") - 1).alias("_last"), F.col("run_day").alias("valid_to"))
-    out = stretches.join(start, ["feed", "_first"]).join(end, ["feed", "_last"], "left")
+    out = spans.join(start, ["feed", "_first"]).join(end, ["feed", "_last"], "left")
     return out.select("feed", F.col("id").alias("ID"), "valid_from", "valid_to", "updated_on", "arrest",
                       "primary_type", "community_area")
 
