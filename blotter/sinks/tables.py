@@ -202,3 +202,21 @@ def land_raw(df: DataFrame, root: str, dataset: str, feeds: Iterable | None = No
 def read_raw(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     """Current rows of the raw zone ``<root>/<dataset>``."""
     return read_published(spark, f"{root.rstrip('/')}/{dataset}")
+
+
+def compact_table(spark: SparkSession, path: str, num_files: int | None = None) -> int:
+    """Fold every live part of the table at ``path`` into one write; returns the version then current.
+
+    Keys, sources and rows stay as they were; only the number of folders and
+    files shrinks, so reads list less.  Like every write, it commits a new
+    version and leaves the folded folders in place.
+    """
+    table = SnapshotTable(spark, path)
+    version, parts, schema_json = table.manifest()
+    live = [p for p in parts if p.token is not None]
+    if len({p.token for p in live}) <= 1 or schema_json is None:
+        return version
+    schema = T.StructType.fromJson(json.loads(schema_json))
+    token = table.write(table.read(), key_column=live[0].key_column, num_files=num_files)
+    folded = [Part(p.key, token if p.token is not None else None, p.key_column, p.source) for p in parts]
+    return table.commit(folded, schema, expected_version=version)

@@ -74,3 +74,19 @@ def test_first_write_may_be_empty(spark, scratch):
     publish(_rows(spark, []), target)
     assert read_published(spark, target).count() == 0
     assert read_published(spark, target).columns == ["feed", "id", "v"]
+
+
+def test_compaction_keeps_rows_keys_and_sources(spark, scratch):
+    from blotter.sinks.tables import compact_table
+
+    zone = f"{scratch}/raw"
+    for i in range(5):
+        land_raw(_rows(spark, [(i % 3, str(i), "v"), (i % 3, str(i), "w")]), zone, "crime", feeds=[i % 3],
+                 sources={i % 3: 100 + i})
+    before = sorted(tuple(r) for r in read_raw(spark, zone, "crime").collect())
+    sources = SnapshotTable(spark, f"{zone}/crime").sources()
+    compact_table(spark, f"{zone}/crime")
+    assert sorted(tuple(r) for r in read_raw(spark, zone, "crime").collect()) == before
+    table = SnapshotTable(spark, f"{zone}/crime")
+    assert table.sources() == sources
+    assert len({p.token for p in table.manifest()[1]}) == 1
