@@ -30,3 +30,28 @@ def test_records_across_blocks(spark):
     whole = sorted((r.line_no, r.text, r.is_header) for r in strict_records(df).collect())
     assert small == whole == [(1, "ID,Block", True), (2, '1,"a\nb\nc"', False), (6, "2,x", False),
                               (7, "2,x", False), (8, '3,"multi\nline"', False), (10, "4,y", False)]
+
+
+def test_default_reading_is_one_record_per_physical_line(spark):
+    import oracle
+
+    from blotter.plans.landed import scan_feed_text_default
+    from blotter.schemas import INCIDENT_COLUMNS
+
+    root = oracle.data_root("sf0.001")
+    lines = {(r[0], r[1]): r[2] for r in oracle.duck(root).execute(
+        "SELECT file_id, line_no, line FROM feed_text").fetchall()}
+    got = {(r.file_id, r.line_no): r for r in scan_feed_text_default(spark, root).collect()}
+    nonblank = {k for k, v in lines.items() if v.rstrip("\r") != ""}
+    assert set(got) == nonblank
+    for key in nonblank:
+        text = lines[key].rstrip("\r")
+        if '"' in text or "\\" in text:
+            continue
+        fields = (text.split(",") + [None] * 30)[:30]
+        row = got[key]
+        for name, value in zip(INCIDENT_COLUMNS, fields):
+            want = None if value in ("", None) else value
+            if name == "Community Area":
+                want = int(want) if want is not None and want.lstrip("+-").isdigit() and want[0] != " " else None
+            assert row[name] == want, (key, name, row[name], want)
