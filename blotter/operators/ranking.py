@@ -60,16 +60,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def exact_lower_median(df: DataFrame, keys: Sequence[str], value: str, bucket_width: int = 3600) -> DataFrame:
     """Per group: row count, lower median (position ceil(n/2)) and maximum of an integer ``value``.
 
-    Two passes over counts, never over a sorted group: (1) counts per
-    (group, value // bucket_width) locate the bucket holding the median and
-    the rank inside it; (2) counts per distinct value inside only that bucket
-    give the exact value.  Work per task is bounded by the number of buckets
+    Rows are first reduced to counts per (group, value), a map-side
+    aggregation.  Then two passes over those counts, never over a sorted
+    group: (1) counts per (group, value // bucket_width) locate the bucket
+    holding the median and the rank inside it; (2) the counts of the values
+    inside only that bucket give the exact value.  Work per task is bounded by the number of buckets
     and by the distinct values in one bucket, however large the group is.
     """
     keys = list(keys)
     rows = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    rows = rows.withColumn("_b", F.floor(F.col("_v") / bucket_width).cast("bigint"))
-    buckets = rows.groupBy(*keys, "_b").agg(F.count("*").alias("_n"), F.max("_v").alias("_top"))
+    values = (rows.groupBy(*keys, "_v").agg(F.count("*").alias("_w"))
+              .withColumn("_b", F.floor(F.col("_v") / bucket_width).cast("bigint")))
+    buckets = values.groupBy(*keys, "_b").agg(F.sum("_w").alias("_n"), F.max("_v").alias("_top"))
     order = Window.partitionBy(*keys).orderBy("_b")
     total = Window.partitionBy(*keys)
     located = (buckets
@@ -79,11 +81,10 @@ def exact_lower_median(df: DataFrame, keys: Sequence[str], value: str, bucket_wi
                .withColumn("_k", F.ceil(F.col("rows") / 2).cast("bigint"))
                .filter((F.col("_cum") - F.col("_n") < F.col("_k")) & (F.col("_cum") >= F.col("_k")))
                .select(*keys, "_b", "rows", "maximum", (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_r")))
-    inside = (join_null_safe(rows, located.select(*keys, "_b"), [*keys, "_b"], "left_semi")
-              .groupBy(*keys, "_v").agg(F.count("*").alias("_n")))
+    inside = join_null_safe(values, located.select(*keys, "_b"), [*keys, "_b"], "left_semi")
     vorder = Window.partitionBy(*keys).orderBy("_v")
-    picked = (join_null_safe(inside, located.drop("_b"), keys)
-              .withColumn("_cum", F.sum("_n").over(vorder.rowsBetween(Window.unboundedPreceding, 0)))
-              .filter((F.col("_cum") - F.col("_n") < F.col("_r")) & (F.col("_cum") >= F.col("_r")))
+    picked = (join_null_safe(inside.drop("_b"), located.drop("_b"), keys)
+              .withColumn("_cum", F.sum("_w").over(vorder.rowsBetween(Window.unboundedPreceding, 0)))
+              .filter((F.col("_cum") - F.col("_w") < F.col("_r")) & (F.col("_cum") >= F.col("_r")))
               .select(*keys, "rows", F.col("_v").alias("median"), "maximum"))
     return picked
