@@ -227,7 +227,8 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linked(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Links (src, dst) between documents that share a (block, cell) of ``places``."""
     own = places.groupBy("doc_id").agg(F.collect_set(F.struct("block", "cell")).alias("places"))
-    return (docs.join(own, "doc_id").mapInArrow(_with_shingles, MEMBER)
+    # The places grow with the documents, so they are merged with the texts at every size, never broadcast.
+    return (docs.join(own.hint("merge"), "doc_id").mapInArrow(_with_shingles, MEMBER)
             .repartition("block", "cell").sortWithinPartitions("block", "cell").mapInArrow(_links, LINK))
 
 

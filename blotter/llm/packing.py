@@ -15,7 +15,6 @@ never by sorting a length in one task) and take the plan's places in order.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -33,7 +32,6 @@ END = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a task remembers at most before it starts anew.
 REMEMBERED = 400_000
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 class Ids:
@@ -43,18 +41,18 @@ class Ids:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def __call__(self, text: str | None) -> bytes:
-        """The text's ids and the end id, as little-endian unsigned 32-bit numbers."""
-        words = _WORD.findall(text or "")
+    def __call__(self, text: bytes | None) -> bytes:
+        """Ids of the UTF-8 text and the end id, as little-endian unsigned 32-bit numbers."""
+        words = (text or b"").split()
         new = list({w for w in words if w not in self.known})
         if new:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known, new = {}, list(set(words))
             for begin in range(0, len(new), 10_000):
                 part = new[begin : begin + 10_000]
-                for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
+                for word, found in zip(part, self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)):
                     self.known[word] = np.array(found.ids, "<u4").tobytes()
         return b"".join([self.known[w] for w in words]) + END.to_bytes(4, "little")
 
@@ -67,7 +65,7 @@ def _pieces(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
         encode, task, seen = Ids(vocabulary), TaskContext.get().partitionId(), [0] * (length + 1)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
                 ids = encode(text.as_py())
                 for piece, low in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[low : low + 4 * length]
