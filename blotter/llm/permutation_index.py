@@ -27,6 +27,8 @@ NEAREST, EVERY = 20, 20
 PIVOTS, PREFIX = 256, 64
 #: Part of a block whose inner products are computed for a query, and how many vectors at least.
 RERANKED, FEWEST = 0.08, 2_000
+#: Vectors held by so many ids are always compared: missing one costs as many neighbours.
+COMMON = 5
 BLOCK, GROUP = 16_384, 4_096
 
 
@@ -80,12 +82,15 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = np.full((PIVOTS, len(stored)), size, np.int16)  # absent pivots count as the place behind the last
         files[orders.T, np.arange(len(stored))] = np.arange(size, dtype=np.int16)[:, None]
         most = max(FEWEST, int(RERANKED * len(stored)))
+        common = np.array([len(r[1]) >= COMMON for r in stored])
         hits = ([], [], [])
         for blob, _, own in asked:
             there = files[own]
             # For every pivot that only the other has, the distance is size - place; a constant is left out.
             distance = (np.abs(there - np.arange(size, dtype=np.int16)[:, None]) + there).sum(axis=0, dtype=np.int32)
-            best = np.argpartition(distance, most)[:most] if len(distance) > most else np.arange(len(distance))
+            distance[common] = -1
+            wanted = max(most, int(common.sum()))
+            best = np.argpartition(distance, wanted)[:wanted] if len(distance) > wanted else np.arange(len(distance))
             scores = (vectors[best] * np.frombuffer(blob, "<f8")).sum(axis=1)
             least = _limit(scores)
             top = sorted((-s, i) for b, s in zip(best, scores) if s >= least for i in stored[b][1])
