@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from blotter.llm.store import documents, written
 
 NEAREST, EVERY = 20, 20
-PIVOTS, PREFIX = 256, 64
+PIVOTS, PREFIX = 256, 128
 #: Part of a block whose inner products are computed for a query, and how many vectors at least.
-RERANKED, FEWEST = 0.08, 2_000
+RERANKED, FEWEST = 0.15, 3_000
 #: Vectors held by so many ids are always compared: missing one costs as many neighbours.
 COMMON = 5
 BLOCK, GROUP = 16_384, 4_096
