@@ -289,4 +289,5 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest id."""
     groups = near_duplicates(docs).filter("component_id != doc_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(groups, F.col("doc_id") == F.col("_copy"), "left_anti")
+    # The copies grow with the documents, so they are merged with them at every size, never broadcast.
+    return docs.join(groups.hint("merge"), F.col("doc_id") == F.col("_copy"), "left_anti")

@@ -65,26 +65,39 @@ def topic_centres(texts: list[str], topics: int = TOPICS) -> np.ndarray:
     return centres
 
 
-def with_topics(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, lang, topic, n_tokens, draw) of every row; draw is its fixed random number below 1."""
-    docs = documents(docs, "doc_id", "text", "source", "lang").withColumn("doc_id", F.col("doc_id").cast("long"))
+def find_topics(docs: DataFrame) -> np.ndarray:
+    """Topic centres of a table, from its sample of documents."""
+    docs = documents(docs, "doc_id", "text")
     drawn = (docs.filter((F.length("text") <= LONGEST) & (F.length(F.trim("text")) > 0))
              .select("doc_id", F.xxhash64("doc_id").alias("_order")).orderBy("_order", "doc_id").limit(SAMPLE))
     sample = docs.join(F.broadcast(drawn), "doc_id").select("doc_id", "text").collect()
-    centres = topic_centres([r["text"] for r in sorted(sample, key=lambda r: (r["doc_id"], r["text"] or ""))])
+    return topic_centres([r["text"] for r in sorted(sample, key=lambda r: (r["doc_id"], r["text"] or ""))])
+
+
+def _topics(texts: pa.Array, centres: np.ndarray) -> tuple[list[str], np.ndarray]:
+    profiles, sizes = word_profiles(texts)
+    return [f"topic{k}" for k in (profiles @ centres.T).argmax(axis=1)], sizes
+
+
+def _draw() -> Column:
+    """A document's fixed random number below 1."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
+
+
+def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
+    """(doc_id, source, lang, topic, n_tokens, draw) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            profiles, sizes = word_profiles(batch.column("text"))
-            topic = (profiles @ centres.T).argmax(axis=1)
+            topics, sizes = _topics(batch.column("text"), centres)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k) for k in ("doc_id", "source", "lang")),
-                 pa.array([f"topic{k}" for k in topic], pa.string()), pa.array(sizes), batch.column("draw")],
+                [*(batch.column(k) for k in ("doc_id", "source", "lang")), pa.array(topics, pa.string()),
+                 pa.array(sizes), batch.column("draw")],
                 ["doc_id", "source", "lang", "topic", "n_tokens", "draw"])
 
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
-    return docs.select("doc_id", "text", F.col("source").cast("string"), F.col("lang").cast("string"),
-                       draw.alias("draw")).mapInArrow(
+    return documents(docs, "doc_id", "text", "source", "lang").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("source").cast("string").alias("source"),
+        F.col("lang").cast("string").alias("lang"), _draw().alias("draw")).mapInArrow(
         run, "doc_id long, source string, lang string, topic string, n_tokens long, draw double")
 
 
@@ -127,15 +140,11 @@ def _pooled(column: str, named: Mapping[str | None, float]) -> Column:
     return F.when(F.coalesce(known, F.lit(False)), F.col(column)).otherwise(REST)
 
 
-def mix(docs: DataFrame, targets: Mapping[str, Mapping[str | None, float]] | None = None) -> DataFrame:
-    """(doc_id, source, lang, topic, n_tokens, probability, kept) of every row of ``docs``.
+Targets = Mapping[str, Mapping[str | None, float]]
 
-    ``targets`` gives wanted token shares by column (source, lang, topic) and value; values it leaves
-    out share what it leaves of one.  Without it, shares are the present ones drawn together.  Parts
-    that lack tokens for their share are kept whole, so no document is needed twice.  Null sources and languages count as a value; texts without words have no tokens to weigh
-    and are kept; an empty table gives an empty result.
-    """
-    tagged = written(with_topics(docs), "mix")
+
+def fit(tagged: DataFrame, targets: Targets | None = None) -> tuple[Targets, dict[tuple, float]]:
+    """The wanted shares in full, and the probability of keeping a document for each combination of values."""
     wanted = {column: dict((targets or {}).get(column) or tempered(tagged, column)) for column in MARGINS}
     for shares in wanted.values():
         shares.setdefault(REST, max(0.0, 1 - sum(shares.values())))
@@ -145,13 +154,25 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str | None, float]] | Non
     values = [list(wanted[column]) for column in MARGINS]
     own = [np.array([values[m].index(r[m]) for r in cells], int) for m in range(len(MARGINS))]
     fitted = rake(tokens, own, [np.array([wanted[c][v] for v in values[m]]) for m, c in enumerate(MARGINS)])
-    factor = fitted / np.maximum(tokens, 1e-9)
-    spark = docs.sparkSession
-    rates = spark.createDataFrame([(*(r[m] for m in range(len(MARGINS))), float(f)) for r, f in zip(cells, factor)],
-                                  "s string, l string, t string, rate double")
+    return wanted, {tuple(r)[:3]: float(f) for r, f in zip(cells, fitted / np.maximum(tokens, 1e-9))}
+
+
+def mix(docs: DataFrame, targets: Targets | None = None) -> DataFrame:
+    """(doc_id, source, lang, topic, n_tokens, probability, kept) of every row of ``docs``.
+
+    ``targets`` gives wanted token shares by column (source, lang, topic) and value; values it leaves
+    out share what it leaves of one.  Without it, shares are the present ones drawn together.  Parts
+    that lack tokens for their share are kept whole, so no document is needed twice.  Null sources and
+    languages count as a value; texts without words have no tokens to weigh and are kept; an empty
+    table gives an empty result.
+    """
+    tagged = written(with_topics(docs, find_topics(docs)), "mix")
+    wanted, rates = fit(tagged, targets)
+    table = docs.sparkSession.createDataFrame([(*cell, rate) for cell, rate in rates.items()],
+                                              "s string, l string, t string, rate double")
     same = [_pooled(c, wanted[c]).eqNullSafe(F.col(k)) for c, k in zip(MARGINS, "slt")]
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(1.0)
-    return (tagged.join(F.broadcast(rates), same[0] & same[1] & same[2], "left")  # at most a row for each cell
+    return (tagged.join(F.broadcast(table), same[0] & same[1] & same[2], "left")  # at most a row for each cell
             .select("doc_id", *MARGINS, "n_tokens", rate.alias("probability"), (F.col("draw") < rate).alias("kept")))
 
 
@@ -160,7 +181,18 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     return mix(spark.read.parquet(f"{root}/documents.parquet"))
 
 
-def sampled(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the mix leaves out."""
-    left_out = mix(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("_out"))
-    return docs.join(left_out, F.col("doc_id") == F.col("_out"), "left_anti")
+def sampled(docs: DataFrame, targets: Targets | None = None) -> DataFrame:
+    """``docs``, with all their columns, without the documents that ``mix`` leaves out."""
+    centres = find_topics(docs)
+    wanted, rates = fit(written(with_topics(docs, centres), "mix"), targets)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            topics, sizes = _topics(batch.column("text"), centres)
+            cells = zip(*([v if v in wanted[name] else REST for v in column]
+                          for name, column in zip(MARGINS, (*(batch.column(k).to_pylist() for k in MARGINS[:2]), topics))))
+            limits = np.array([rates.get(cell, 1.0) for cell in cells])
+            kept = (sizes == 0) | (batch.column(batch.num_columns - 1).to_numpy() < limits)
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(kept))
+
+    return docs.select("*", _draw().alias("_draw")).mapInArrow(keep, docs.schema)

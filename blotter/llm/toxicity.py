@@ -237,7 +237,7 @@ SCORED = "doc_id long, score double, spans array<struct<start: long, end: long>>
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, score, spans) of every row; spans are the toxic words in code points, end exclusive.
 
-    Null and empty texts get the score of a text without toxic words.
+    Null and empty texts get the score of a text without toxic words.  Repeated rows are scored each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,6 +270,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score as toxic; rows without an id or text stay."""
-    toxic = score(docs, learn(docs, labels)).filter(F.col("score") >= THRESHOLD).select(F.col("doc_id").alias("_toxic"))
-    return docs.join(toxic, F.col("doc_id") == F.col("_toxic"), "left_anti")
+    """``docs``, with all their columns, without those that score as toxic; null and empty texts stay."""
+    model = learn(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            words = _words(batch.column("text"))
+            likely, _ = marginals(model.words(_slots(words)), model.moves, _steps(*_chains(words)))
+            yield batch.filter(pa.array(model.documents(likely, words.offsets) < THRESHOLD))
+
+    return docs.mapInArrow(keep, docs.schema)
