@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from blotter.llm.store import documents
 from blotter.llm.words import PUNCTUATION, Words, find_words, pieces
 
-GRAM, WINNOW = 3, 4
+GRAM, WINNOW = 3, 2
 #: Words that the alignment may drift from its diagonal, and the least matched part of a template.
 BAND, COVERAGE = 6, 0.8
 

@@ -153,7 +153,7 @@ def fit(tagged: DataFrame, targets: Targets | None = None) -> tuple[Targets, dic
     tokens = np.array([r["n"] for r in cells])
     values = [list(wanted[column]) for column in MARGINS]
     own = [np.array([values[m].index(r[m]) for r in cells], int) for m in range(len(MARGINS))]
-    fitted = rake(tokens, own, [np.array([wanted[c][v] for v in values[m]]) for m, c in enumerate(MARGINS)])
+    fitted = rake(tokens, own, [np.array([wanted[c][v] for v in values[m]], float) for m, c in enumerate(MARGINS)])
     return wanted, {tuple(r)[:3]: float(f) for r, f in zip(cells, fitted / np.maximum(tokens, 1e-9))}
 
 

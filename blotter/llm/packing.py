@@ -18,6 +18,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,39 +31,76 @@ from blotter.llm.store import documents, written
 LENGTH = 4096
 END = 1
 VOCABULARY = "word_bpe_49k.json"
+#: ASCII punctuation without the apostrophe, which can belong to a word.
+_PUNCTUATION = b"!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 #: Words whose ids a task remembers at most before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class Ids:
-    """Token ids of whole texts.  The vocabulary drops white space, so words are encoded one by one and remembered."""
+    """Token ids of whole texts.  The vocabulary drops white space and case, so words are encoded once and remembered."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a word
+        for token, number in self.tokenizer.get_vocab().items():
+            self.last[number] = token.endswith("</w>")
 
     def __call__(self, text: bytes | None) -> bytes:
         """Ids of the UTF-8 text and the end id, as little-endian unsigned 32-bit numbers."""
-        words = (text or b"").split()
-        new = list({w for w in words if w not in self.known})
+        text = text or b""
+        words = (text if b"<|" in text else text.lower()).split()  # names of special tokens keep their case
+        new = {w for w in words if w not in self.known}
         if new:
             if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, list(set(words))
-            for begin in range(0, len(new), 10_000):
-                part = new[begin : begin + 10_000]
-                for word, found in zip(part, self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
+                self.known, new = {}, set(words)
+            self._learn(new)
         return b"".join([self.known[w] for w in words]) + END.to_bytes(4, "little")
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words.  Punctuation behind a letter or digit is a token run of its own, so it is taken off first."""
+        known, tailed, parts = self.known, [], set()
+        for word in words:
+            core = word if b"<|" in word else word.rstrip(_PUNCTUATION)
+            if len(core) == len(word) or not core[-1:].isalnum() and not core.decode().lower()[-1:].isalnum():
+                parts.add(word)
+            else:
+                tail = word[len(core) :]
+                tailed.append((word, core, tail))
+                parts.add(core)
+                parts.add(tail)
+        texts = [part.decode() for part in parts if part not in known]
+        plain = [text for text in texts if text.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(plain):  # each run of letters is one word to the vocabulary
+            blob, low = ids.tobytes(), 0
+            for text, high in zip(plain, (4 * ends).tolist()):
+                known[text.encode()] = blob[low:high]
+                low = high
+            texts = [text for text in texts if not text.isalpha()]
+        for text in texts:  # few; a batch would start threads for them
+            found = self.tokenizer.encode(text, add_special_tokens=False)
+            known[text.encode()] = np.array(found.ids, "<u4").tobytes()
+        for word, core, tail in tailed:
+            known[word] = known[core] + known[tail]
+
+
+@lru_cache(maxsize=1)
+def _ids(vocabulary: str) -> Ids:
+    """One vocabulary for all tasks that a Python worker runs."""
+    return Ids(vocabulary)
+
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
 
 def _pieces(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, seen = Ids(vocabulary), TaskContext.get().partitionId(), [0] * (length + 1)
+        encode, task, seen = _ids(vocabulary), TaskContext.get().partitionId(), [0] * (length + 1)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from blotter.llm.store import documents
 from blotter.llm.words import PUNCTUATION, Words, find_words, mixed, pieces
 
-SAMPLE, LONGEST = 1500, 50_000
+SAMPLE, LONGEST = 1000, 20_000
 THRESHOLD = 0.3
 PREFIXES = (3, 4, 5, 6, 7, 8)
 SLOTS = 1 << 20
@@ -128,7 +128,7 @@ def _summary(likely: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def word_labels(slots: list[np.ndarray], offsets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which words are toxic, from the labels of whole documents."""
     rows = np.repeat(np.arange(len(toxic)), np.diff(offsets))
-    pairs = np.unique(np.concatenate([rows.astype(np.int64) * SLOTS + s for s in slots]))
+    pairs = np.unique(np.concatenate([np.unique(rows * SLOTS + s) for s in slots]))
     rows_of, slot_of = pairs // SLOTS, pairs % SLOTS
     rows_of, slot_of = rows_of[slot_of > 0], slot_of[slot_of > 0]
     bad = toxic[rows_of]
@@ -180,6 +180,7 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> Model:
     texts, toxic = [texts[i] for i in kept], toxic[kept]
     words = _words(pa.array(texts, pa.large_string()))
     slots, (starts, sizes) = _slots(words), _chains(words)
+    words.prefixes.clear()
     steps, truth = _steps(starts, sizes), word_labels(slots, words.offsets, toxic).astype(float)
     target = np.zeros((2, 2))
     for k in range(1, len(steps)):
