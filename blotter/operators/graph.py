@@ -25,14 +25,14 @@ def star_edges(members: DataFrame, group_cols: Sequence[str], node: str = "node"
     return pairs.join(hubs, list(group_cols)).filter(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) for every node of ``edges`` (src, dst); label is the component's smallest node."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().checkpoint()
     labels = (both.groupBy("src").agg(F.min("dst").alias("_m"))
               .select(F.col("src").alias("node"), F.least("src", "_m").alias("label"))
               .checkpoint())
-    for _ in range(max_rounds):
+    while True:  # labels only decrease, so a round without a change comes
         seen = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"),
                                                                                F.col("label").alias("cand"))
         proposed = (seen.unionByName(labels.select("node", F.col("label").alias("cand")))
@@ -46,4 +46,3 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -1,9 +1,8 @@
 """Download attempts: which ones count and which one is each feed's current download.
 
 The run log holds one row per attempt (feeds x run days x retries), so it is
-small metadata; joins against it broadcast it, which keeps the incident rows
-where they are (no shuffle) and lets a feed- or run-partitioned incident
-table be pruned at scan time.
+small metadata: the attempts that count are resolved first, and their ids are a
+filter on the scan of the incident rows, which never shuffle for it.
 """
 
 from __future__ import annotations
@@ -37,10 +36,12 @@ def current_attempts(runs: DataFrame) -> DataFrame:
 def rows_of(feed_rows: DataFrame, attempts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows delivered by the given attempts, optionally tagged with attempt columns.
 
-    With no ``keep`` columns this is a broadcast semi-join on run_id.
+    The attempts' ids are looked up at once and filter the scan, so files and
+    row groups of other attempts are skipped.
     """
+    feed_rows = feed_rows.filter(F.col("run_id").isin([r.run_id for r in attempts.select("run_id").distinct().collect()]))
     if not keep:
-        return feed_rows.join(F.broadcast(attempts.select("run_id")), "run_id", "left_semi")
+        return feed_rows
     tags = attempts.select("run_id", *keep)
     return feed_rows.join(F.broadcast(tags), "run_id", "inner")
 

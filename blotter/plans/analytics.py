@@ -9,10 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions import exact_decimal, is_true, normalize_type, parse_us_time
+from blotter.functions import exact_decimal, is_true, lenient_int, normalize_type, parse_us_time
 from blotter.operators.counting import distinct_ids, share
-from blotter.plans.incident_table import EVENT_TIME_SQL, PUBLISHED_CTES, current_kept_rows, incident_table
-
+from blotter.plans.incident_table import (
+    EVENT_TIME_SQL,
+    LENIENT_KEY_SQL,
+    PUBLISHED_CTES,
+    current_kept_rows,
+    incident_table,
+)
+from blotter.sources import tables
 
 
 def _arrests() -> dict:
@@ -179,6 +185,35 @@ counts AS (SELECT "COMMUNITY", count(DISTINCT "ID") AS incidents FROM published
 SELECT "COMMUNITY", incidents, CAST(dense_rank() OVER (ORDER BY incidents DESC) AS INTEGER) AS rank FROM counts"""
 
 
+SQUARE_FEET_PER_MILE = 5280 ** 2
+
+
+def area_incident_density(spark: SparkSession, root: str) -> DataFrame:
+    """Published incidents per square mile in each community area, from the lookup's areas in square feet.
+
+    Lookup rows that repeat a key under one name count once, with the largest area.
+    """
+    size = F.when(F.col("SHAPE_AREA").rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), F.col("SHAPE_AREA").cast("double"))
+    areas = tables.area_lookup(spark, root).select("COMMUNITY", lenient_int("AREA_NUMBA").alias("_key"), size.alias("_size"))
+    miles = (areas.filter(F.col("_key").isNotNull()).groupBy("COMMUNITY", "_key").agg(F.max("_size").alias("_size"))
+             .groupBy(F.col("COMMUNITY").alias("_name")).agg((F.sum("_size") / SQUARE_FEET_PER_MILE).alias("_miles")))
+    counts = distinct_ids(incident_table(spark, root), ["COMMUNITY"])
+    return (counts.join(miles, F.col("COMMUNITY").eqNullSafe(F.col("_name")), "left")
+            .withColumn("square_miles", F.when(F.col("_miles") > 0, F.col("_miles")))
+            .select("COMMUNITY", "incidents", "square_miles",
+                    (F.col("incidents") / F.col("square_miles")).alias("incidents_per_square_mile")))
+
+
+AREA_INCIDENT_DENSITY_SQL = PUBLISHED_CTES + """,
+counts AS (SELECT "COMMUNITY", count(DISTINCT "ID") AS incidents FROM published GROUP BY ALL),
+sizes AS (SELECT "COMMUNITY", """ + LENIENT_KEY_SQL.format(c='"AREA_NUMBA"') + """ AS k, max(CASE WHEN
+    regexp_full_match("SHAPE_AREA", '[+-]?[0-9]+([.][0-9]+)?') THEN CAST("SHAPE_AREA" AS DOUBLE) END) AS size
+  FROM area_lookup GROUP BY ALL HAVING k IS NOT NULL),
+miles AS (SELECT "COMMUNITY", nullif(greatest(sum(size) / 27878400, 0), 0) AS square_miles FROM sizes GROUP BY ALL)
+SELECT c."COMMUNITY", incidents, square_miles, incidents / square_miles AS incidents_per_square_mile
+FROM counts c LEFT JOIN miles m ON c."COMMUNITY" IS NOT DISTINCT FROM m."COMMUNITY""""
+
+
 def approx_distinct_cases_by_area(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct case numbers per area from mergeable HLL sketches.
 

@@ -16,6 +16,8 @@ from blotter.operators.incidents import (
     rename_columns,
 )
 from blotter.operators.runs import current_rows
+from blotter.session import fresh_dir
+from blotter.sinks.tables import publish, publish_table, read_published
 from blotter.sources import tables
 from blotter.sources.csv import read_areas, read_incidents
 
@@ -44,6 +46,23 @@ def incident_table(spark: SparkSession, root: str) -> DataFrame:
     return build_incident_table(current_incident_rows(spark, root), tables.area_lookup(spark, root))
 
 
+def published_incident_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The incident table published at ``target`` (a fresh folder by default), replacing all rows there, and read back."""
+    target = target or fresh_dir(spark, "incident-table")
+    publish(incident_table(spark, root), target, num_files=None)
+    return read_published(spark, target)
+
+
+def table_published_twice(spark: SparkSession, root: str, name: str = "published_incidents") -> DataFrame:
+    """The incident table under a warehouse name, published over the table of the run days before the last."""
+    feed_rows, runs = tables.incident_feed(spark, root), tables.feed_runs(spark, root)
+    last = runs.agg(F.max("run_day")).first()[0]
+    earlier = current_rows(feed_rows, runs.filter(F.col("run_day") < last))
+    publish_table(build_incident_table(earlier, tables.area_lookup(spark, root)), name)
+    publish_table(incident_table(spark, root), name)
+    return spark.table(name)
+
+
 def current_kept_rows(spark: SparkSession, root: str) -> DataFrame:
     """Current-download rows that the incident table keeps, with all their columns."""
     return kept_rows(current_incident_rows(spark, root), tables.area_lookup(spark, root))

@@ -46,8 +46,9 @@ def check_headers(lines: DataFrame) -> DataFrame:
     first_bad = F.array_min(differs)
     checked = names.select("file_id", n.cast("int").alias("n_names"), first_bad.cast("int").alias("first_mismatch"))
     return (first.select("file_id", bom.alias("has_bom")).join(checked, "file_id", "left")
-            .select("file_id", "has_bom", "n_names", F.col("first_mismatch").isNull().alias("matches"),
-                    "first_mismatch"))
+            .select("file_id", "has_bom", F.coalesce("n_names", F.lit(0)).alias("n_names"),  # a blank header names nothing
+                    (F.col("n_names").isNotNull() & F.col("first_mismatch").isNull()).alias("matches"),
+                    F.when(F.col("n_names").isNull(), 1).otherwise(F.col("first_mismatch")).alias("first_mismatch")))
 
 
 def header_check(spark: SparkSession, root: str) -> DataFrame:
@@ -134,8 +135,8 @@ hdr AS (SELECT r.file_id, string_split(r.text, ',') AS names FROM records r WHER
 firsts AS (SELECT file_id, starts_with(line, chr(65279)) AS has_bom FROM feed_text WHERE line_no = 1),
 cmp AS (SELECT h.file_id, len(h.names) AS n, (SELECT min(i) FROM range(1, greatest(len(h.names), 30) + 1) t(i)
   WHERE h.names[i] IS DISTINCT FROM e.names[i]) AS first_bad FROM hdr h, expected e)
-SELECT f.file_id, f.has_bom, CAST(c.n AS INTEGER) AS n_names, c.first_bad IS NULL AS matches,
-  CAST(c.first_bad AS INTEGER) AS first_mismatch
+SELECT f.file_id, f.has_bom, CAST(coalesce(c.n, 0) AS INTEGER) AS n_names, c.n IS NOT NULL AND c.first_bad IS NULL AS matches,
+  CAST(CASE WHEN c.n IS NULL THEN 1 ELSE c.first_bad END AS INTEGER) AS first_mismatch
 FROM firsts f LEFT JOIN cmp c ON c.file_id = f.file_id"""
 
 SCAN_FEED_TEXT_STRICT_SQL = "WITH " + _RECORDS_SQL + "," + _FIELDS_SQL + """

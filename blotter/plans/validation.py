@@ -16,9 +16,10 @@ from blotter.plans.incident_table import (
     CURRENT_RUNS_SQL,
     EVENT_TIME_SQL,
     STRICT_KEY_SQL,
+    build_incident_table,
     current_incident_rows,
 )
-from blotter.sinks.tables import write_table
+from blotter.sinks.tables import publish, write_table
 from blotter.session import fresh_dir
 from blotter.sources import tables
 
@@ -63,11 +64,16 @@ def split_quarantine(rows: DataFrame, areas: DataFrame) -> tuple[DataFrame, Data
 
 
 def quarantine_bad_incidents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the quarantine of the current downloads to its own table and return it."""
-    _, bad = split_quarantine(current_incident_rows(spark, root), tables.area_lookup(spark, root))
-    path = out or fresh_dir(spark, "quarantine")
-    write_table(bad, path)
-    return spark.read.parquet(path)
+    """Split the current downloads: bad rows to a quarantine, which is returned, the others to the incident table.
+
+    They are the tables ``<out>/quarantine`` and ``<out>/incidents``.
+    """
+    areas = tables.area_lookup(spark, root)
+    good, bad = split_quarantine(current_incident_rows(spark, root), areas)
+    out = out or fresh_dir(spark, "validated")
+    write_table(bad, f"{out}/quarantine")
+    publish(build_incident_table(good, areas), f"{out}/incidents", num_files=None)
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def quarantine_sql(rows_cte: str) -> str:

@@ -158,8 +158,17 @@ def publish(df: DataFrame, path: str, num_files: int | None = 1, source: str | N
 
 
 def publish_table(df: DataFrame, table: str, fmt: str = "parquet", **options) -> None:
-    """Replace a catalog table (any connector ``format``) with ``df``, as the warehouse write does."""
-    df.write.format(fmt).options(**options).mode("overwrite").saveAsTable(table)
+    """Make ``df`` what the catalog name ``table`` shows, in place of anything published there before.
+
+    The rows go to a new table (any connector ``format``) first; ``table`` is a view that is then
+    switched to it.  A failed write leaves the previous rows readable and complete, and readers that
+    began earlier finish on the rows they began with.
+    """
+    stored = f"{table}_{uuid.uuid4().hex}"
+    if "path" in options:  # each table has a folder of its own below a given location
+        options["path"] = f"{options['path']}/{stored}"
+    df.write.format(fmt).options(**options).mode("errorifexists").saveAsTable(stored)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {stored}")
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -168,18 +177,20 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replace_parts(df: DataFrame, path: str, key_column: str, keys: Iterable, sources: Mapping | None = None,
-                  num_files: int | None = None) -> int:
+                  num_files: int | None = None, drop: Iterable[str] = ()) -> int:
     """Replace the parts ``keys`` of a keyed table with the rows of ``df``, keeping the other parts.
 
     A key with no rows in ``df`` becomes empty (its part points at a write
-    without that key's folder).  Returns the committed version.
+    without that key's folder); parts in ``drop`` leave the table.  Returns
+    the committed version.
     """
     table = SnapshotTable(df.sparkSession, path)
     version, parts, _ = table.manifest()
     keys = [str(k) for k in keys]
     token = table.write(df.filter(F.col(key_column).cast("string").isin(keys)), key_column=key_column,
                         num_files=num_files)
-    kept = {p.key: p for p in parts if p.key not in keys}
+    gone = {*keys, *drop}
+    kept = {p.key: p for p in parts if p.key not in gone}
     src = {str(k): (None if v is None else str(v)) for k, v in (sources or {}).items()}
     for k in keys:
         kept[k] = Part(k, token, key_column, src.get(k))

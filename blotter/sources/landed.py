@@ -26,7 +26,7 @@ from blotter.schemas import INCIDENT_COLUMNS, RAW_INCIDENT_COLUMNS
 STRICT_CSV = {"escape": '"', "mode": "PERMISSIVE"}
 
 # A quoted field, doubled quotes and line breaks included.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 _TEXT_SCHEMA = ", ".join(f"`{c}` STRING" for c in RAW_INCIDENT_COLUMNS)
 
@@ -39,7 +39,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     """Lines without the file's byte-order mark and without a trailing carriage return."""
     line = F.col("line")
     no_bom = F.when(F.col("line_no") == 1, F.regexp_replace(line, "^﻿", "")).otherwise(line)
-    return lines.dropDuplicates(["file_id", "line_no"]).withColumn("line", F.regexp_replace(no_bom, "\r\\z", ""))
+    return lines.withColumn("line", F.regexp_replace(no_bom, "\r\\z", ""))
 
 
 def running_before(df: DataFrame, part: str, order: str, value: str, agg, name: str,
@@ -126,7 +126,7 @@ def default_incident_rows(lines: DataFrame) -> DataFrame:
     options; the integer column is decoded strictly.  Blank lines are skipped.
     """
     line = F.regexp_replace(F.col("line"), "\r\\z", "")
-    physical = lines.dropDuplicates(["file_id", "line_no"]).withColumn("text", line).filter(F.col("text") != "")
+    physical = lines.withColumn("text", line).filter(F.col("text") != "")
     schema = ", ".join(f"`{c}` {'INT' if c == 'Community Area' else 'STRING'}" for c in INCIDENT_COLUMNS)
     parsed = F.from_csv(F.col("text"), schema, {"mode": "PERMISSIVE"})
     return physical.select("file_id", "line_no", "run_id", "feed", parsed.alias("_f")).select(

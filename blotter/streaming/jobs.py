@@ -1,7 +1,7 @@
 """Structured Streaming jobs over arriving download rows.
 
 Input is a stream of raw incident rows (run_id, feed and the 30 text
-columns) in which each download attempt's rows arrive together.  The run
+columns), attempt after attempt.  The run
 log and the area lookup are static tables joined to each micro-batch.
 Every job keeps its progress in its streaming checkpoint, and every sink
 write is idempotent per batch (a replayed batch after a restart rewrites the
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions import parse_us_time
 from blotter.operators.incidents import derive_columns, project_output
-from blotter.plans.incident_table import kept_rows
+from blotter.plans.incident_table import build_incident_table, kept_rows
 from blotter.plans.validation import with_reasons
 from blotter.schemas import OUTPUT_COLUMNS, RAW_INCIDENT_COLUMNS
 from blotter.sinks.tables import SnapshotTable, publish, read_published, replace_parts
@@ -29,36 +29,47 @@ def counted(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
     return arrivals.join(F.broadcast(ok), "run_id")
 
 
-def _stamp(run_day, attempt, run_id) -> str:
-    return f"{run_day.isoformat()}|{attempt:04d}|{run_id}"
-
-
 def incident_table_stream(arrivals: DataFrame, runs: DataFrame, areas: DataFrame, target: str,
                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the incident table at ``target`` current as attempts arrive.
 
-    In each micro-batch, the latest success attempt per feed (by run_day,
-    then attempt) replaces that feed's part of the table, unless the table
-    already holds that attempt or a later one.  Parts record their attempt,
-    so a replayed batch is skipped.
+    Arriving rows are staged in ``<target>-staged``, one part for each attempt
+    and micro-batch, so an attempt may arrive over several batches and may be
+    marked success after its rows came.  After each batch every feed shows the
+    staged rows of its latest success attempt (by run_day, then attempt);
+    attempts before that one leave the staging table.  A batch replayed after
+    a restart replaces its own parts and nothing else.
     """
+    staged = f"{target}-staged"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = counted(batch, runs)
-        attempts = rows.select("feed", "run_id", "run_day", "attempt").distinct().collect()
+        spark = batch.sparkSession
+        tagged = batch.withColumn("part", F.concat_ws("-", "feed", "run_id", F.lit(batch_id)))
+        new = [r.part for r in tagged.select("part").distinct().collect()]
+        if new:
+            replace_parts(tagged, staged, "part", new)
+        parts: dict[int, list[str]] = {}
+        for key in SnapshotTable(spark, staged).sources():
+            parts.setdefault(int(key.split("-")[1]), []).append(key)
         latest: dict[int, object] = {}
-        for a in attempts:
-            if a.feed not in latest or (a.run_day, a.attempt) > (latest[a.feed].run_day, latest[a.feed].attempt):
+        order = lambda a: (a.run_day, a.attempt, a.run_id)
+        for a in runs.filter(F.col("status") == "success").collect():
+            if a.run_id in parts and (a.feed not in latest or order(a) > order(latest[a.feed])):
                 latest[a.feed] = a
-        held = SnapshotTable(batch.sparkSession, target).sources()
-        newer = {f: a for f, a in latest.items()
-                 if held.get(str(f)) is None or held[str(f)] < _stamp(a.run_day, a.attempt, a.run_id)}
-        if not newer:
-            return
-        chosen = rows.filter(F.col("run_id").isin([a.run_id for a in newer.values()]))
-        table = project_output(kept_rows(chosen.select("run_id", "feed", *RAW_INCIDENT_COLUMNS), areas)
-                               .transform(derive_columns), [*OUTPUT_COLUMNS, "feed"])
-        replace_parts(table, target, "feed", list(newer),
-                      sources={f: _stamp(a.run_day, a.attempt, a.run_id) for f, a in newer.items()})
+        held = SnapshotTable(spark, target).sources()
+        sources = {f: f"{a.run_day}|{a.attempt}|{','.join(sorted(parts[a.run_id]))}" for f, a in latest.items()}
+        newer = [f for f in latest if held.get(str(f)) != sources[f]]
+        if newer or batch_id == 0:
+            chosen = (read_published(spark, staged) if parts else tagged).filter(
+                F.col("run_id").isin([latest[f].run_id for f in newer]))
+            table = project_output(kept_rows(chosen.select("run_id", "feed", *RAW_INCIDENT_COLUMNS), areas)
+                                   .transform(derive_columns), [*OUTPUT_COLUMNS, "feed"])
+            replace_parts(table, target, "feed", newer, sources={f: sources[f] for f in newer})
+        days = {r.run_id: r for r in runs.collect()}
+        old = [key for run, keys in parts.items() for key in keys
+               if run in days and days[run].feed in latest and order(days[run]) < order(latest[days[run].feed])]
+        if old:
+            replace_parts(tagged.limit(0), staged, "part", [], drop=old)
 
     return _start(arrivals.writeStream.foreachBatch(apply), checkpoint, trigger)
 
@@ -121,7 +132,7 @@ def area_day_counts_stream(arrivals: DataFrame, runs: DataFrame, areas: DataFram
 
 def quarantine_stream(arrivals: DataFrame, runs: DataFrame, areas: DataFrame, good_target: str,
                       quarantine_target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Split counted rows into good rows and a quarantine with reasons, each its own sink."""
+    """Split counted rows: bad ones to a quarantine with reasons, the others on to an incident table."""
     checked = with_reasons(counted(arrivals, runs).select("run_id", "feed", *RAW_INCIDENT_COLUMNS), areas)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -130,7 +141,7 @@ def quarantine_stream(arrivals: DataFrame, runs: DataFrame, areas: DataFrame, go
         bad = batch.filter(F.size("reasons") > 0).select(
             "feed", "run_id", F.col("id").alias("ID"), F.col("community_area").alias("community_area_text"),
             F.col("date").alias("date_text"), "reasons")
-        _write_batch(good, good_target, batch_id)
+        _write_batch(build_incident_table(good, areas), good_target, batch_id)
         _write_batch(bad, quarantine_target, batch_id)
         batch.unpersist()
 

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from blotter.schemas import INCIDENT_COLUMNS
 from blotter.sources.landed import running_before, strict_records
 
 
@@ -36,7 +37,7 @@ def test_default_reading_is_one_record_per_physical_line(spark):
     import oracle
 
     from blotter.plans.landed import scan_feed_text_default
-    from blotter.schemas import INCIDENT_COLUMNS
+
 
     root = oracle.data_root("sf0.001")
     lines = {(r[0], r[1]): r[2] for r in oracle.duck(root).execute(
@@ -55,3 +56,16 @@ def test_default_reading_is_one_record_per_physical_line(spark):
             if name == "Community Area":
                 want = int(want) if want is not None and want.lstrip("+-").isdigit() and want[0] != " " else None
             assert row[name] == want, (key, name, row[name], want)
+
+
+def test_long_quoted_fields_and_blank_headers(spark):
+    # Made-up landed lines: one field far longer than any real one, and a file that starts with a blank line.
+    from blotter.plans import landed
+
+    header = ",".join(INCIDENT_COLUMNS)
+    long = '"' + 'a,""b' * 25_000 + '"'
+    rows = [(1, 1, 1, 0, header), (1, 2, 1, 0, long + "," * 29), (1, 3, 1, 0, long + ",x"), (2, 1, 1, 0, "")]
+    lines = spark.createDataFrame(rows, "file_id long, line_no int, run_id long, feed int, line string")
+    assert [tuple(r) for r in landed.record_widths(lines).collect()] == [(1, 3, 2)]
+    heads = {r["file_id"]: (r["n_names"], r["matches"], r["first_mismatch"]) for r in landed.check_headers(lines).collect()}
+    assert heads == {1: (30, True, None), 2: (0, False, 1)}

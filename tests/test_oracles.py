@@ -48,6 +48,9 @@ EXACT = [
     ("values", "primary_type_variants", "PRIMARY_TYPE_VARIANTS_SQL"),
     ("values", "area_name_variants", "AREA_NAME_VARIANTS_SQL"),
     ("values", "area_key_conflicts", "AREA_KEY_CONFLICTS_SQL"),
+    ("analytics", "area_incident_density", "AREA_INCIDENT_DENSITY_SQL"),
+    ("incident_table", "published_incident_table", "INCIDENT_TABLE_SQL"),
+    ("incident_table", "table_published_twice", "INCIDENT_TABLE_SQL"),
     ("validation", "quarantine_bad_incidents", "QUARANTINE_BAD_INCIDENTS_SQL"),
     ("validation", "incident_quality_report", "INCIDENT_QUALITY_REPORT_SQL"),
     ("validation", "orphan_incidents", "ORPHAN_INCIDENTS_SQL"),

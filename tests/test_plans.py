@@ -15,3 +15,9 @@ def test_flagship_plan(spark):
     assert "location_description" not in scan and "beat" not in scan
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert all("feed#" in line for line in exchanges)
+
+
+def test_current_attempts_filter_the_scan(spark):
+    plan = incident_table(spark, oracle.data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "run_id" in line]
+    assert any("In(run_id" in line for line in pushed), plan
