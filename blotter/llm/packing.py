@@ -34,7 +34,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: ASCII punctuation without the apostrophe, which can belong to a word.
 _PUNCTUATION = b"!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 #: Words whose ids a task remembers at most before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 class Ids:
