@@ -211,7 +211,8 @@ sizes AS (SELECT "COMMUNITY", """ + LENIENT_KEY_SQL.format(c='"AREA_NUMBA"') + "
   FROM area_lookup GROUP BY ALL HAVING k IS NOT NULL),
 miles AS (SELECT "COMMUNITY", nullif(greatest(sum(size) / 27878400, 0), 0) AS square_miles FROM sizes GROUP BY ALL)
 SELECT c."COMMUNITY", incidents, square_miles, incidents / square_miles AS incidents_per_square_mile
-FROM counts c LEFT JOIN miles m ON c."COMMUNITY" IS NOT DISTINCT FROM m."COMMUNITY""""
+FROM counts c LEFT JOIN miles m ON c."COMMUNITY" IS NOT DISTINCT FROM m."COMMUNITY"
+"""
 
 
 def approx_distinct_cases_by_area(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
