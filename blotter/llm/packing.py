@@ -113,6 +113,7 @@ def _pieces(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
             names = [part.split()[0] for part in PIECE.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows), kinds)], names)
+        encode.known.clear()  # the worker lives on, perhaps for other jobs
 
     return documents(docs, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(run, PIECE)
 

@@ -46,7 +46,7 @@ def _first_of(keys: np.ndarray) -> np.ndarray:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches):
+    for batch in pieces(batches, size=1 << 23):  # the larger, the fewer runs are sent
         batch = batch.sort_by("doc_id")
         ids, words = batch.column("doc_id").to_numpy(), find_words(batch.column("text"))
         tags, at = words.runs(WINDOW)

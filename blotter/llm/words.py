@@ -125,7 +125,7 @@ def find_words(texts: pa.Array, separators: np.ndarray = SPACES, fold: bool = Fa
     return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data, bounds, heads)
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts of each piece hold about ``size`` bytes, or are one longer text."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
@@ -134,3 +134,4 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             stop = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + size, "right")) - 1)
             yield batch.slice(begin, stop - begin)
             begin = stop
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
