@@ -70,6 +70,8 @@ EXACT = [
     ("steps", "typed_fields", "TYPED_FIELDS_SQL"),
     ("steps", "land_raw_rows", "LAND_RAW_ROWS_SQL"),
     ("steps", "compact_output", "COMPACT_OUTPUT_SQL"),
+    ("profile", "download_column_profile", "DOWNLOAD_COLUMN_PROFILE_SQL"),
+    ("forecast", "area_weekly_forecast", "AREA_WEEKLY_FORECAST_SQL"),
 ]
 
 SETS = [s for s in ("sf0.001", "odd") if os.path.isdir(oracle.data_root(s))]
