@@ -207,6 +207,20 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found[12]["text"] == "Some text 2 of its own" and len(found) == len(rows)
 
 
+def test_main_text_does_not_hang_on_article_tags(spark):
+    pages = ["<div class=content><p>Main text {0}</p></div><aside><article>Teaser {0}</article></aside>",
+             "<div class=content><p>Main text {0}</p></div><article class=teaser>Next {0}</article>",
+             "<article><p>Main text {0}</p></article><article class=comment>First {0}!</article>",
+             "<article><p>Main text {0}</p><div class=byline><i>Written by our staff</i></div></article>",
+             "<main class=has-sidebar><p>Main text {0}</p></main>"]
+    rows = [(100 * k + i, f"http://{k}.example/{i}", page.format(i)) for k, page in enumerate(pages) for i in range(20)]
+    rows += [(1000 + i, f"http://3.example/?from={i}", pages[3].format(7)) for i in range(300)]  # one article, many addresses
+    found = {r["page_id"]: r["text"] for r in site_style_tree.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[100 * k + 5] for k in range(5)] == ["Main text 5", "Main text 5 Next 5", *["Main text 5"] * 3]
+    assert found[1000] == "Main text 7"
+
+
 def test_neighbours_match_all_products(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(700, 16)).round(3)
