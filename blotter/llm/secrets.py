@@ -4,8 +4,9 @@ For each credential format the labelled examples are read into a prefix tree,
 and states whose continuations are statistically compatible are merged (red-blue
 state merging with Hoeffding bounds).  The result is a small probabilistic
 automaton: the fixed parts of a format stay a chain, its random part becomes a
-loop.  Every long token of a text is scored by each automaton; it is reported
-if it is as likely for the format, per character, as the format's own examples.
+loop.  Every long token of a text is scored by each automaton, from its start and
+from behind each ``=`` and ``/`` in it, as in assignments, URLs and paths.  A part is
+reported if it is as likely for the format, per character, as the format's examples.
 Spans of the base patterns are always reported.
 """
 
@@ -30,6 +31,8 @@ ASSIGN = re.compile(r"(?ai)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/=.-])[A-Za-z0-9_+/=.-]{20,}")
+#: Where a credential may begin inside a candidate, and the characters that may follow it there.
+BEHIND, AFTER = re.compile(r"[=/](?![=/])"), "=/."
 BASE = ("assign", "access", "hex")
 #: Confidence of the test that two states differ.
 ALPHA = 0.01
@@ -134,8 +137,21 @@ class Automaton:
             total += step
         return total / max(1, len(text))
 
-    def accepts(self, text: str) -> bool:
-        return len(text) >= 0.8 * self.shortest and self.score(text) >= self.least
+    def longest(self, text: str, begin: int = 0) -> int:
+        """The end of the longest credential from ``begin`` on, 0 if there is none.
+
+        It ends with the text or before one of the characters ``AFTER``.
+        """
+        state, total, end = 0, 0.0, 0
+        for at in range(begin, len(text) + 1):
+            size = at - begin
+            if (at == len(text) or text[at] in AFTER) and size >= max(1, 0.8 * self.shortest) and total / size >= self.least:
+                end = at
+            if at == len(text) or text[at] not in self.states[state]:
+                break
+            state, step = self.states[state][text[at]]
+            total += step
+        return end
 
 
 @lru_cache(maxsize=1)
@@ -153,12 +169,15 @@ def find_secrets(text: str, automata: dict[str, Automaton]) -> list[tuple[str, i
     found["hex"] = [m.span() for m in HEX.finditer(text)]
     base = [span for name in BASE for span in found[name]]
     for match in CANDIDATE.finditer(text):
-        low, high = match.span()
-        if not any(a < high and low < b for a, b in base):
-            token = match[0].rstrip(".=")
-            kind = next((name for name, automaton in automata.items() if automaton.accepts(token)), None)
-            if kind:
-                found[kind].append((low, low + len(token)))
+        low, token, free = match.start(), match[0].rstrip(".="), 0
+        for begin in (0, *(m.end() for m in BEHIND.finditer(token))):
+            if begin < free:
+                continue
+            kind, end = next(((name, end) for name, automaton in automata.items()
+                              if (end := automaton.longest(token, begin))), ("", 0))
+            if kind and not any(a < low + end and low + begin < b for a, b in base):
+                found[kind].append((low + begin, low + end))
+                free = end
     rank = {name: i for i, name in enumerate((*BASE, *automata))}
     return sorted(((kind, *span) for kind, spans in found.items() for span in spans),
                   key=lambda s: (s[1], rank[s[0]], s[2]))

@@ -164,6 +164,20 @@ def test_secrets_of_base_patterns_and_inferred_formats(spark):
     assert made_up not in masked[0]["text"] and masked[1]["text"] is None and masked[2]["text"] == rows[2][1]
 
 
+def test_secrets_in_assignments_urls_and_paths():
+    # All credentials are made up for this test.
+    github, google, chat = "ghp_" + "a1B2c3D4e5F6" * 3, "AIza" + "Sy4Kd-9_Qz7" * 3 + "Lm", "xoxb-" + "12ab34CD" * 6
+    automata = secrets._published()
+    for kind, secret, text in [("github", github, "GH_PAT={}"), ("google", google, "https://maps.example/api?key={}&v=3"),
+                               ("chat", chat, "https://chat.example/hooks/{}/send"), ("github", github, "https://{}@git.example/a"),
+                               ("github", github, "see /srv/keys/{}.txt"), ("github", github, f"/{'0a' * 12}/{{}}.")]:
+        low = text.format(secret).index(secret)
+        assert (kind, low, low + len(secret)) in secrets.find_secrets(text.format(secret), automata), text
+    both = secrets.find_secrets(f"/a/{github}/{chat}", automata)
+    assert [kind for kind, _, _ in both] == ["github", "chat"]
+    assert secrets.find_secrets("https://example.org/some/longer/path/without/any=credential/at/all", automata) == []
+
+
 def test_toxic_words_are_learnt_from_document_labels(spark):
     draw = Random(2)
     words = [a + b for a in "ka lo mi ru te sa ne".split() for b in "na po ri du xe vo li".split()]
