@@ -6,11 +6,19 @@ Runs of a document that the index knows propose a template and a diagonal, that
 is, where in the document it would begin.  Around it the template is aligned
 with the document's words inside a band, so words may be added, missing or
 changed, and the aligned words give the coverage and the span.
+
+Whole license texts, which lie in ``license_texts``, are proposed only where many
+of their runs meet, and matched by the runs they share with the text in order.
+Words that tell licenses apart, such as ``lesser``, ``noncommercial`` or a version,
+have to agree, however much else does.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from difflib import SequenceMatcher
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +32,48 @@ GRAM, WINNOW = 3, 2
 #: Words that the alignment may drift from its diagonal, and the least matched part of a template.
 BAND, COVERAGE = 6, 0.8
 
-#: Notices as their licenses or stewards publish them.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                "provided that the following conditions are met",
-    "GPL-text": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation",
-}
+#: Templates of more words are whole texts; their matches may drift by this part of their length.
+NOTICE, DRIFT = 100, 0.1
+
+#: Words that tell licenses apart.
+TELLING = ("affero lesser library noncommercial nc noderivatives noderivs nd sharealike sa "
+           "0 1 2 3 4 5 v1 v2 v3 v4").split()
+#: Those of them that whole texts are told apart by, and how many more than its template a text may hold, as remarks.
+NAMES, REMARKS = "affero noncommercial noderivatives sharealike".split(), 2
+
+
+def notices() -> dict[str, str]:
+    """Short notices as licenses or their stewards publish them, for each version."""
+    found = {"All-rights-reserved": "All rights reserved", "MIT": "Released under the MIT License",
+             "CC0-1.0": "This work is licensed under a Creative Commons CC0 1.0 Universal License"}
+    for version in ("1.0", "1.1", "2.0"):
+        found[f"Apache-{version}"] = f"Licensed under the Apache License, Version {version}"
+        found[f"MPL-{version}"] = ("This Source Code Form is subject to the terms of the Mozilla Public License, "
+                                   f"v. {version}")
+    for short, kind, versions in (("GPL", "", "1 2 3"), ("LGPL", "Library ", "2"), ("LGPL", "Lesser ", "2.1 3"),
+                                  ("AGPL", "Affero ", "3")):
+        for version in versions.split():
+            name = f"{short}-{version if '.' in version else version + '.0'}"
+            found[name] = f"This work is licensed under the GNU {kind}General Public License, version {version}"
+            found[f"{name}-or-later"] = (
+                f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}"
+                f"General Public License as published by the Free Software Foundation, either version {version} of the "
+                "License, or (at your option) any later version")
+    for parts in ("", "-NC", "-ND", "-SA", "-NC-ND", "-NC-SA"):
+        long = parts.replace("NC", "NonCommercial").replace("SA", "ShareAlike")
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            whole = long.replace("ND", "NoDerivatives" if version == "4.0" else "NoDerivs")
+            kind = {"4.0": " International", "3.0": " Unported"}.get(version, " Generic")
+            found[f"CC-BY{parts}-{version}"] = f"Licensed under CC BY{parts} {version}"
+            found[f"CC-BY{parts}-{version}-notice"] = (
+                f"This work is licensed under a Creative Commons Attribution{whole} {version}{kind} License")
+    return found
+
+
+def published() -> dict[str, str]:
+    """All notices, and whole license texts as ``<license>-text``."""
+    texts = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    return notices() | {f"{path.stem}-text": path.read_text("utf-8") for path in texts}
 
 
 def _words(texts: pa.Array) -> Words:
@@ -53,6 +87,8 @@ class Index:
         self.names = list(templates)
         words = _words(pa.array(list(templates.values()), pa.string()))
         self.words = [words.hashes[a:b] for a, b in zip(words.offsets[:-1], words.offsets[1:])]
+        self.telling = _words(pa.array([" ".join(TELLING)])).hashes
+        self.naming = _words(pa.array([" ".join(NAMES)])).hashes
         runs, at = words.runs(GRAM)
         cuts, found = np.searchsorted(at, words.offsets), set()
         for k in range(len(self.names)):
@@ -64,26 +100,69 @@ class Index:
         rows = sorted(found)
         self.hashes = np.array([r[0] for r in rows], np.uint64)
         self.template, self.place = (np.array([r[i] for r in rows], np.int64) for i in (1, 2))
-        self.known = np.zeros(1 << 16, bool)
-        self.known[(self.hashes & np.uint64(0xFFFF)).astype(int)] = True
+        self.prints = np.bincount(self.template, minlength=len(self.names))
+        self.known = np.zeros(1 << 20, bool)
+        self.known[(self.hashes & np.uint64(0xFFFFF)).astype(int)] = True
 
-    def candidates(self, words: Words) -> list[tuple[int, int, int]]:
-        """(row, template, first word in the row) wherever fingerprints propose a template, near ones once."""
+    def candidates(self, words: Words, coverage: float = COVERAGE) -> list[tuple[int, int, int, int]]:
+        """(row, template, first and last word of the row where it may begin) wherever fingerprints propose a template."""
         runs, at = words.runs(GRAM)
-        maybe = np.flatnonzero(self.known[(runs & np.uint64(0xFFFF)).astype(np.int64)])
-        found = set()
+        maybe = np.flatnonzero(self.known[(runs & np.uint64(0xFFFFF)).astype(np.int64)])
         low, high = (np.searchsorted(self.hashes, runs[maybe], side) for side in ("left", "right"))
-        for i in np.flatnonzero(high > low):
-            place = int(at[maybe[i]])
-            row = int(np.searchsorted(words.offsets, place, "right")) - 1
-            for k in range(low[i], high[i]):
-                found.add((row, int(self.template[k]), place - int(words.offsets[row]) - int(self.place[k])))
-        kept: list[tuple[int, int, int]] = []
-        for row, template, begin in sorted(found):
-            if not kept or kept[-1][:2] != (row, template) or begin - kept[-1][2] > BAND:
-                kept.append((row, template, begin))
+        hits = high - low
+        own = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+        place = np.repeat(at[maybe], hits)
+        row = np.searchsorted(words.offsets, place, "right") - 1
+        template, begin = self.template[own], place - words.offsets[row] - self.place[own]
+        order = np.lexsort((begin, template, row))
+        row, template, begin = row[order], template[order], begin[order]
+        cuts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(template, prepend=-1))
+        kept = []
+        for a, b in zip(cuts, [*cuts[1:], len(row)]):
+            k, begins = int(template[a]), begin[a:b]
+            size = len(self.words[k])
+            if size <= NOTICE:
+                last = None
+                for first in begins.tolist():
+                    if last is None or first - last > BAND:
+                        kept.append((int(row[a]), k, first, first))
+                        last = first
+                continue
+            # Each changed word breaks GRAM runs; half of the rest allows for uneven fingerprints.
+            least = max(2, (1 - GRAM * (1 - coverage)) / 2 * self.prints[k])
+            while len(begins) >= least:
+                near = np.searchsorted(begins, begins + int(DRIFT * size), "right") - np.arange(len(begins))
+                best = int(near.argmax())
+                if near[best] < least:
+                    break
+                first, last = int(begins[best]), int(begins[best + near[best] - 1])
+                kept.append((int(row[a]), k, first, last))
+                begins = begins[(begins < first - size // 2) | (begins > last + size // 2)]
         return kept
 
+    def match(self, k: int, text: np.ndarray, first: int, last: int) -> tuple[int, int, int]:
+        """(matched words, first, end) of template ``k`` in the text; no words if those that tell licenses apart differ."""
+        own = self.words[k]
+        if len(own) <= NOTICE:
+            matched, low, high = align(own, text, first)
+            same = np.array_equal(*(part[np.isin(part, self.telling)] for part in (own, text[low:high])))
+            return (matched if same else 0), low, high
+        matched, low, high = shared(own, text, max(0, first), last + len(own))
+        have, wanted = (Counter(part[np.isin(part, self.naming)].tolist()) for part in (text[low:high], own))
+        return (0 if any(n > wanted[word] + REMARKS for word, n in have.items()) else matched), low, high
+
+
+def shared(template: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
+    """(matched words, first, end) of the runs of ``GRAM`` words that a whole text shares in order with ``text[low:high]``."""
+    runs = [list(zip(*(part[k:].tolist() for k in range(GRAM)))) for part in (template, text[low:high])]
+    blocks = [b for b in SequenceMatcher(None, *runs, autojunk=False).get_matching_blocks() if b.size]
+    matched = done = 0
+    for block in blocks:
+        end = block.a + block.size + GRAM - 1
+        matched += end - max(done, block.a)
+        done = end
+    return (matched, low + blocks[0].b, low + blocks[-1].b + blocks[-1].size + GRAM - 1) if blocks else (0, low, low)
+
 
 def align(template: np.ndarray, text: np.ndarray, begin: int, band: int = BAND) -> tuple[int, int, int]:
     """(matched words, first, end) of the best alignment of a template that begins near word ``begin`` of the text.
@@ -123,16 +202,17 @@ def scan(docs: DataFrame, templates: Mapping[str, str] | None = None, coverage:
     Case and punctuation do not count.  Where templates overlap in a text, the one with more matched words
     is reported.  Null and empty texts hold none; repeated rows are reported each.
     """
-    index = Index(TEMPLATES if templates is None else templates)
+    index = Index(published() if templates is None else templates)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             words, ids = _words(batch.column("text")), batch.column("doc_id").to_pylist()
             found: dict[int, list[tuple[int, float, int, int]]] = {}
-            for row, template, begin in index.candidates(words):
+            for row, template, *begins in index.candidates(words, coverage):
                 own = index.words[template]
-                matched, first, end = align(own, words.hashes[words.offsets[row] : words.offsets[row + 1]], begin)
-                if matched >= coverage * len(own):
+                matched, first, end = index.match(
+                    template, words.hashes[words.offsets[row] : words.offsets[row + 1]], *begins)
+                if matched and matched >= coverage * len(own):
                     found.setdefault(row, []).append((matched, matched / len(own), first, end, template))
             rows = []
             for row, spans in found.items():

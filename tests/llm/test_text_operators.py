@@ -206,6 +206,22 @@ def test_license_notices_are_found_with_changed_words(spark):
     assert (first["start"], first["end"], first["coverage"]) == (2, 2 + len(notice), 1.0)
 
 
+def test_licenses_are_told_from_their_siblings(spark):
+    gnu, cc = "This work is licensed under the GNU {}", "This work is licensed under a Creative Commons Attribution{} License"
+    whole = {name: text for name, text in licenses.published().items() if name.endswith("-text")}
+    expected = {"All rights reserved.": ["All-rights-reserved"], gnu.format("General Public License, version 2"): ["GPL-2.0"],
+                gnu.format("General Public License, version 7"): [], gnu.format("Lesser General Public License, version 3"): ["LGPL-3.0"],
+                cc.format("-NonCommercial 4.0 International"): ["CC-BY-NC-4.0-notice"],
+                cc.format(" 4.0 International"): ["CC-BY-4.0-notice"], whole["MIT-text"][:300]: []}
+    expected |= {f"Some words before. {text} And after.": [name] for name, text in whole.items()}
+    expected[f"{whole['MIT-text']} {whole['BSD-2-Clause-text']} {whole['MIT-text']}"] = ["BSD-2-Clause-text", "MIT-text", "MIT-text"]
+    rows = list(enumerate(expected))
+    found = defaultdict(list)
+    for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r["doc_id"]].append(r["license"])
+    assert {text[:90]: sorted(found[i]) for i, text in rows} == {text[:90]: names for text, names in expected.items()}
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     page = ("<html><head><title>t</title><style>p{}</style></head><body><header>Top</header><nav><a href=/>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>A &amp; B</h1><p>One <b>t</b>wo<br>three<p>fo ur"
