@@ -8,7 +8,8 @@ which each of its documents is kept, decided by a hash of its id and text, so a
 repeated run keeps the same documents.
 
 A table has no topic column; topics are the nearest of ``TOPICS`` centres over
-the kinds of words in a text, found on a bounded sample.
+the kinds of words in a text.  They start from a sample of distinct texts and
+settle over all documents.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ from blotter.llm.store import documents, written
 from blotter.llm.words import PUNCTUATION, find_words, pieces
 
 TOPICS = 8
-#: Documents, in the order of a hash of their ids, and characters of each at most, that topic centres are found on.
-SAMPLE, LONGEST = 2000, 50_000
+#: Distinct texts, in the order of their hashes, that topic centres start from, and rounds over all documents at most.
+SAMPLE, ROUNDS = 2000, 10
 SLOTS = 256
+#: Profiles are stored as whole numbers up to this one, so their sums are the same in any order.
+UNIT = 65535
 #: Wanted shares are present shares to this power, scaled to one: large parts shrink, small ones grow.
 EXPONENT = 0.7
 #: Part of all tokens that the mix keeps.
@@ -47,9 +50,8 @@ def word_profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.sqrt(counts / np.maximum(sizes, 1)[:, None]), sizes
 
 
-def topic_centres(texts: list[str], topics: int = TOPICS) -> np.ndarray:
+def topic_centres(profiles: np.ndarray, topics: int = TOPICS) -> np.ndarray:
     """Centres of word profiles: equal parts along the direction of most variance, then means settle."""
-    profiles = word_profiles(pa.array(texts, pa.large_string()))[0]
     if len(profiles) < topics:
         return np.zeros((1, SLOTS))
     spread = profiles - profiles.mean(axis=0)
@@ -65,13 +67,54 @@ def topic_centres(texts: list[str], topics: int = TOPICS) -> np.ndarray:
     return centres
 
 
+def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches):
+        profiles, sizes = word_profiles(batch.column("text"))
+        rows = np.flatnonzero(sizes)
+        stored = np.rint(profiles[rows] * UNIT).astype("<u2")
+        yield pa.RecordBatch.from_arrays([batch.column("copy").take(pa.array(rows)),
+                                          pa.array([row.tobytes() for row in stored], pa.binary())], ["copy", "profile"])
+
+
+def _read(profiles: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles.to_pylist()), "<u2").reshape(-1, SLOTS)
+
+
+def settled(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The centres moved to the means of the profiles nearest to them, until they stay or ``ROUNDS`` are over."""
+    for _ in range(ROUNDS):
+        def sums(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(centres.shape, np.int64)
+            for batch in batches:
+                own = _read(batch.column("profile"))
+                nearest = (own @ centres.T).argmax(axis=1)
+                for k in np.unique(nearest):
+                    total[k] += own[nearest == k].sum(axis=0, dtype=np.int64)
+            topic, slot = np.nonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(topic), pa.array(slot), pa.array(total[topic, slot])],
+                                             ["topic", "slot", "total"])
+
+        found = (profiles.select("profile").mapInArrow(sums, "topic long, slot long, total long")
+                 .groupBy("topic", "slot").agg(F.sum("total").alias("total")).collect())
+        moved = np.zeros(centres.shape)
+        for r in found:
+            moved[r["topic"], r["slot"]] = r["total"]
+        norms = np.linalg.norm(moved, axis=1, keepdims=True)
+        moved = np.where(norms > 0, moved / np.maximum(norms, 1), centres)
+        if np.abs(moved - centres).max() < 1e-6:
+            break
+        centres = moved
+    return centres
+
+
 def find_topics(docs: DataFrame) -> np.ndarray:
-    """Topic centres of a table, from its sample of documents."""
-    docs = documents(docs, "doc_id", "text")
-    drawn = (docs.filter((F.length("text") <= LONGEST) & (F.length(F.trim("text")) > 0))
-             .select("doc_id", F.xxhash64("doc_id").alias("_order")).orderBy("_order", "doc_id").limit(SAMPLE))
-    sample = docs.join(F.broadcast(drawn), "doc_id").select("doc_id", "text").collect()
-    return topic_centres([r["text"] for r in sorted(sample, key=lambda r: (r["doc_id"], r["text"] or ""))])
+    """Topic centres of a table, settled over all its documents."""
+    texts = documents(docs, "text").select(F.xxhash64("text").alias("copy"), "text")
+    profiles = written(texts.mapInArrow(_profiled, "copy long, profile binary"), "profiles")
+    drawn = profiles.select("copy").distinct().orderBy("copy").limit(SAMPLE)
+    sample = profiles.join(F.broadcast(drawn), "copy").dropDuplicates(["copy"]).collect()
+    start = topic_centres(_read(pa.array([bytes(r["profile"]) for r in sorted(sample)], pa.binary())) / UNIT)
+    return settled(profiles, start) if len(start) > 1 else start
 
 
 def _topics(texts: pa.Array, centres: np.ndarray) -> tuple[list[str], np.ndarray]:

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from blotter.llm import (jaccard_join, licenses, mixing, packing, permutation_index, quality, secrets, site_style_tree,
@@ -284,6 +285,20 @@ def test_mix_reaches_shares(docs):
     assert all(k for n, _, k in mixed.values() if n == 0)
 
 
+def test_topic_centres_settle_over_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SAMPLE", 16)
+    draw = Random(8)
+    kinds = [[f"{a}{k}" for a in "ka lo mi ru te sa".split()] for k in range(2)]
+    rows = [(i, " ".join(draw.choices(kinds[i % 2], k=40)), "s", "en") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    centres = mixing.find_topics(docs)
+    profiles = mixing.word_profiles(pa.array([r[1] for r in rows]))[0]
+    nearest = (profiles @ centres.T).argmax(axis=1)
+    spread = [profiles[nearest == k].mean(axis=0) for k in np.unique(nearest)]
+    assert all(m @ centres[k] / np.linalg.norm(m) > 0.999 for k, m in zip(np.unique(nearest), spread))
+    assert np.array_equal(centres, mixing.find_topics(docs.repartition(7)))
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
