@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from blotter.llm.store import documents, written
 from blotter.llm.words import PUNCTUATION, find_words, pieces
@@ -34,9 +35,6 @@ UNIT = 65535
 EXPONENT = 0.7
 #: Part of all tokens that the mix keeps.
 KEPT = 0.75
-#: The largest values of a column with a share of their own; the others have one together.
-NAMED = 200
-REST = "(other values)"
 MARGINS = ("source", "lang", "topic")
 
 
@@ -164,40 +162,39 @@ def rake(tokens: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray
     return fitted
 
 
-def tempered(tagged: DataFrame, column: str) -> dict[str | None, float]:
-    """Wanted shares of a column's values: their present shares, drawn together by ``EXPONENT``."""
-    totals = tagged.groupBy(column).agg(F.sum("n_tokens").alias("n"))
-    named = totals.orderBy(F.desc("n"), column).limit(NAMED).collect()
-    rest = totals.agg(F.sum("n")).first()[0] or 0
-    shares = {r[column]: float(r["n"]) for r in named if r["n"]}
-    if rest > sum(shares.values()):
-        shares[REST] = rest - sum(shares.values())
-    powers = {k: (v / rest) ** EXPONENT for k, v in shares.items()}
-    return {k: v / sum(powers.values()) for k, v in powers.items()}
-
-
-def _pooled(column: str, named: Mapping[str | None, float]) -> Column:
-    known = F.col(column).isin([k for k in named if k is not None])
-    if None in named:
-        known = known | F.col(column).isNull()
-    return F.when(F.coalesce(known, F.lit(False)), F.col(column)).otherwise(REST)
-
-
 Targets = Mapping[str, Mapping[str | None, float]]
 
 
-def fit(tagged: DataFrame, targets: Targets | None = None) -> tuple[Targets, dict[tuple, float]]:
-    """The wanted shares in full, and the probability of keeping a document for each combination of values."""
-    wanted = {column: dict((targets or {}).get(column) or tempered(tagged, column)) for column in MARGINS}
-    for shares in wanted.values():
-        shares.setdefault(REST, max(0.0, 1 - sum(shares.values())))
-    pooled = [_pooled(column, wanted[column]).alias(f"_{column}") for column in MARGINS]
-    cells = tagged.groupBy(*pooled).agg(F.sum("n_tokens").cast("double").alias("n")).filter("n > 0").collect()
-    tokens = np.array([r["n"] for r in cells])
-    values = [list(wanted[column]) for column in MARGINS]
-    own = [np.array([values[m].index(r[m]) for r in cells], int) for m in range(len(MARGINS))]
-    fitted = rake(tokens, own, [np.array([wanted[c][v] for v in values[m]], float) for m, c in enumerate(MARGINS)])
-    return wanted, {tuple(r)[:3]: float(f) for r, f in zip(cells, fitted / np.maximum(tokens, 1e-9))}
+def fit(tagged: DataFrame, targets: Targets | None = None) -> DataFrame:
+    """(s, l, t, rate): the probability of keeping a document for each source, language and topic.
+
+    Every value has a wanted share of its own, its present one drawn together by ``EXPONENT``, unless
+    ``targets`` names the column.
+    """
+    cells = (tagged.groupBy(*MARGINS).agg(F.sum("n_tokens").cast("double").alias("n")).filter("n > 0")
+             .orderBy(*MARGINS).toArrow())
+    tokens, margins, wanted = cells["n"].to_numpy(), [], []
+    for column in MARGINS:
+        coded = pa.array(cells[column].to_pylist(), pa.string()).dictionary_encode("encode")
+        own, given = coded.indices.to_numpy(), (targets or {}).get(column)
+        if given:
+            places = {value: k for k, value in enumerate(given)}
+            own = np.array([places.get(v, len(given)) for v in coded.dictionary.to_pylist()], np.int64)[own]
+            shares = np.array([*given.values(), max(0.0, 1 - sum(given.values()))])
+        else:
+            shares = np.bincount(own, tokens) ** EXPONENT
+            shares = shares / max(shares.sum(), 1e-9)
+        margins.append(own)
+        wanted.append(shares)
+    rates = rake(tokens, margins, wanted) / np.maximum(tokens, 1e-9)
+    table = pa.table([*(cells[c].cast(pa.string()) for c in MARGINS), pa.array(rates, pa.float64())], ["s", "l", "t", "rate"])
+    return written(tagged.sparkSession.createDataFrame(table, "s string, l string, t string, rate double"), "rates")
+
+
+def _rated(tagged: DataFrame, rates: DataFrame, *columns: str) -> DataFrame:
+    """``tagged`` with the rate of each row's source, language and topic, which ``columns`` name; at most one matches."""
+    same = [F.col(c).cast("string").eqNullSafe(F.col(k)) for c, k in zip(columns, ("_s", "_l", "_t"))]
+    return tagged.join(rates.toDF("_s", "_l", "_t", "_rate"), same[0] & same[1] & same[2], "left")
 
 
 def mix(docs: DataFrame, targets: Targets | None = None) -> DataFrame:
@@ -210,12 +207,8 @@ def mix(docs: DataFrame, targets: Targets | None = None) -> DataFrame:
     table gives an empty result.
     """
     tagged = written(with_topics(docs, find_topics(docs)), "mix")
-    wanted, rates = fit(tagged, targets)
-    table = docs.sparkSession.createDataFrame([(*cell, rate) for cell, rate in rates.items()],
-                                              "s string, l string, t string, rate double")
-    same = [_pooled(c, wanted[c]).eqNullSafe(F.col(k)) for c, k in zip(MARGINS, "slt")]
-    rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(1.0)
-    return (tagged.join(F.broadcast(table), same[0] & same[1] & same[2], "left")  # at most a row for each cell
+    rate = F.when(F.col("n_tokens") > 0, F.col("_rate")).otherwise(1.0)
+    return (_rated(tagged, fit(tagged, targets), *MARGINS)
             .select("doc_id", *MARGINS, "n_tokens", rate.alias("probability"), (F.col("draw") < rate).alias("kept")))
 
 
@@ -227,15 +220,15 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 def sampled(docs: DataFrame, targets: Targets | None = None) -> DataFrame:
     """``docs``, with all their columns, without the documents that ``mix`` leaves out."""
     centres = find_topics(docs)
-    wanted, rates = fit(written(with_topics(docs, centres), "mix"), targets)
+    rates = fit(written(with_topics(docs, centres), "mix"), targets)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             topics, sizes = _topics(batch.column("text"), centres)
-            cells = zip(*([v if v in wanted[name] else REST for v in column]
-                          for name, column in zip(MARGINS, (*(batch.column(k).to_pylist() for k in MARGINS[:2]), topics))))
-            limits = np.array([rates.get(cell, 1.0) for cell in cells])
-            kept = (sizes == 0) | (batch.column(batch.num_columns - 1).to_numpy() < limits)
-            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(kept))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topics, pa.string()), pa.array(sizes, pa.int64())],
+                                             [*batch.schema.names, "_topic", "_tokens"])
 
-    return docs.select("*", _draw().alias("_draw")).mapInArrow(keep, docs.schema)
+    drawn = docs.select("*", _draw().alias("_draw"))
+    kinds = StructType([*drawn.schema.fields, StructField("_topic", StringType()), StructField("_tokens", LongType())])
+    return (_rated(drawn.mapInArrow(tag, kinds), rates, "source", "lang", "_topic")
+            .filter((F.col("_tokens") == 0) | (F.col("_draw") < F.col("_rate"))).select(*docs.columns))

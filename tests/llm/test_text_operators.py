@@ -285,6 +285,15 @@ def test_mix_reaches_shares(docs):
     assert all(k for n, _, k in mixed.values() if n == 0)
 
 
+def test_each_of_many_sources_has_its_own_share(spark):
+    rows = [(i, "one two three four", f"s{i % 500}", "en", "topic0", 100, 0.5) for i in range(1000)]
+    rows += [(1000 + i, "", "large", "en", "topic0", 100, 0.5) for i in range(1000)]
+    tagged = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string, n_tokens long, draw double")
+    rates = {r["s"]: r["rate"] for r in mixing.fit(tagged).collect()}
+    large = rates.pop("large")
+    assert len(rates) == 500 and max(rates.values()) - min(rates.values()) < 1e-6 and large < min(rates.values())
+
+
 def test_topic_centres_settle_over_all_documents(spark, monkeypatch):
     monkeypatch.setattr(mixing, "SAMPLE", 16)
     draw = Random(8)
