@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from blotter.functions.text import id_order_key
+from blotter.operators.ranking import global_row_number
 from blotter.schemas import RAW_INCIDENT_COLUMNS
 
 SOURCE_NAME = "incident_feeds"
@@ -96,3 +99,19 @@ def read_feeds(spark: SparkSession, feeds: Sequence[Feed], columns: Sequence[str
     return (spark.read.format(SOURCE_NAME)
             .option("feeds", json.dumps(spec)).option("columns", json.dumps(list(columns)))
             .option("header", str(header).lower()).load())
+
+
+def capped(rows: DataFrame, limits: Mapping[int, int | None]) -> DataFrame:
+    """``rows`` of ``read_feeds`` with the first ``limits[feed]`` of each feed, whatever order its files came in.
+
+    Order: the first text column as an ID (64-bit integers, then other text), then all columns, nulls first.
+    """
+    caps = {feed: limit for feed, limit in limits.items() if limit is not None}
+    if not caps:
+        return rows
+    columns = rows.columns[1:]
+    key = id_order_key(columns[0])
+    order = [*(key.getField(part) for part in ("not_int", "n", "text")), *(F.col(c).asc_nulls_first() for c in columns)]
+    ranked = global_row_number(rows, "feed", order, name="_rank")
+    cap = F.create_map(*(F.lit(x) for pair in caps.items() for x in pair))[F.col("feed")]
+    return ranked.filter(cap.isNull() | (F.col("_rank") <= cap)).select(*rows.columns)

@@ -2,7 +2,7 @@
 
 import os
 
-from blotter.sources.http import Feed, read_feeds
+from blotter.sources.http import Feed, capped, read_feeds
 
 COLUMNS = ["id", "block", "n"]
 
@@ -28,3 +28,14 @@ def test_reads_each_feed_capped_and_bound_by_position(spark, scratch):
         (0, "4", "x", "7"),
         (1, "9", "two\nlines", "1"),
     ]
+
+
+def test_cap_keeps_the_same_rows_in_any_order_of_files(spark, scratch):
+    # Made-up feed contents: feed 0 lies in two files, the later IDs first.
+    late = _write(os.path.join(scratch, "late.csv"), "ID,Block,N\n10,x,1\n9,x,1\n")
+    early = _write(os.path.join(scratch, "early.csv"), "ID,Block,N\nzz,x,1\n2,x,1\n")
+    other = _write(os.path.join(scratch, "other.csv"), "ID,Block,N\n7,x,1\n6,x,1\n")
+    for files in ([late, early], [early, late]):
+        rows = read_feeds(spark, [*(Feed(0, path) for path in files), Feed(1, other)], COLUMNS)
+        kept = capped(rows, {0: 2, 1: None}).collect()
+        assert sorted((r["feed"], r["id"]) for r in kept) == [(0, "2"), (0, "9"), (1, "6"), (1, "7")]
