@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions import id_order_key
+
 
 def global_row_number(df: DataFrame, group: str, order: Sequence[Column], name: str = "row_number",
                       num_partitions: int | None = None, keep: Sequence[str] | None = None) -> DataFrame:
@@ -47,6 +49,27 @@ def global_row_number(df: DataFrame, group: str, order: Sequence[Column], name:
             .drop("_pid", "_pos", "_before", "_first"))
 
 
+def id_starts(rows: DataFrame, group: str, name: str, ids_per_range: int = 1 << 16) -> DataFrame:
+    """(group, id, n, before): how many rows each incident ID has, and how many rows of its group come before it.
+
+    IDs are in order as 64-bit integers, then other text by text.  Rows are counted for each ID, and IDs for ranges
+    of ``ids_per_range`` integers; a range starts where the counts of the ranges before it end.  So only the IDs of
+    one range are ever put in order together, and no row is sorted.  IDs that aren't integers share a range with
+    those of the same first three characters.
+    """
+    key = id_order_key(name)
+    ids = (rows.groupBy(group, name).agg(F.count("*").alias("n"))
+           .withColumn("_range", F.struct(key["not_int"].alias("text"), F.floor(key["n"] / ids_per_range).alias("at"),
+                                          F.when(key["not_int"], F.substring(name, 1, 3)).alias("head"))))
+    ranges = ids.groupBy(group, "_range").agg(F.sum("n").alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy(group).orderBy("_range")) - F.col("_n")
+    starts = ranges.select(F.col(group).alias("_group"), F.col("_range").alias("_of"), earlier.alias("_start"))
+    inside = F.sum("n").over(Window.partitionBy(group, "_range").orderBy(key["not_int"], key["n"], name)) - F.col("n")
+    return (ids.withColumn("_inside", inside)
+            .join(starts, F.col(group).eqNullSafe(F.col("_group")) & F.col("_range").eqNullSafe(F.col("_of")))
+            .select(group, name, "n", (F.col("_start") + F.col("_inside")).alias("before")))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null equals null; right-side key columns are dropped."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])

@@ -14,12 +14,15 @@ from blotter.functions import (
     street_of,
 )
 from blotter.operators.counting import distinct_ids
-from blotter.operators.ranking import exact_lower_median, global_row_number
+from blotter.operators.ranking import exact_lower_median, id_starts
 from blotter.operators.runs import current_attempts, current_rows
 from blotter.plans.incident_table import CURRENT_RUNS_SQL, EVENT_TIME_SQL
 from blotter.schemas import RAW_INCIDENT_COLUMNS
 from blotter.sources import tables
 
+#: Ranks of an ID that are held in one array.
+RANKS_AT_ONCE = 10_000
+
 CURRENT_CTES = "WITH " + CURRENT_RUNS_SQL
 
 
@@ -216,18 +219,20 @@ FROM current_rows GROUP BY id HAVING count(DISTINCT feed) >= 2"""
 def cap_per_feed(spark: SparkSession, root: str) -> DataFrame:
     """Each feed's current download cut to its row cap, first rows in a fixed order.
 
-    Order: ID as a 64-bit integer (non-integers after, by text), then the 30
-    raw columns as text, nulls first.  Ranks are exact and computed by range
-    partitioning, so one large feed is spread over many tasks.
+    Order: ID as a 64-bit integer (non-integers after, by text), then the 30 raw columns as text, of which the ID
+    is the first.  Rows with the same ID are alike here, so their ranks follow from counts: an ID with ``n`` rows
+    and ``before`` rows ahead of it holds the ranks behind ``before``.
     """
     rows = current_download_rows(spark, root)
+    attempts = current_attempts(tables.feed_runs(spark, root)).select("feed", "run_id")
     caps = tables.feed_catalog(spark, root).select("feed", "row_limit")
-    key = id_order_key("id")
-    order = [key.getField("not_int"), key.getField("n"), key.getField("text")] + [F.col(c).asc_nulls_first() for c in RAW_INCIDENT_COLUMNS]
-    ranked = global_row_number(rows, "feed", order, name="row_rank", keep=["run_id", "id"])
-    capped = ranked.join(F.broadcast(caps), "feed", "left").filter(
-        F.col("row_limit").isNull() | (F.col("row_rank") <= F.col("row_limit")))
-    return capped.select("feed", "run_id", F.col("id").alias("ID"), "row_rank")
+    ranked = id_starts(rows, "feed", "id").join(F.broadcast(caps), "feed", "left")
+    last = F.least(F.col("before") + F.col("n"), F.coalesce("row_limit", F.lit((1 << 63) - 1)))
+    blocks = F.sequence(F.col("before") + 1, F.col("last"), F.lit(RANKS_AT_ONCE))
+    return (ranked.withColumn("last", last).filter(F.col("before") < F.col("last"))
+            .withColumn("_from", F.explode(blocks))
+            .withColumn("row_rank", F.explode(F.sequence("_from", F.least("last", F.col("_from") + RANKS_AT_ONCE - 1))))
+            .join(F.broadcast(attempts), "feed").select("feed", "run_id", F.col("id").alias("ID"), "row_rank"))
 
 
 CAP_PER_FEED_SQL = CURRENT_CTES + """,

@@ -16,8 +16,7 @@ from blotter.operators.incidents import (
     rename_columns,
 )
 from blotter.operators.runs import current_rows
-from blotter.session import fresh_dir
-from blotter.sinks.tables import publish, publish_table, read_published
+from blotter.sinks.tables import publish_table
 from blotter.sources import tables
 from blotter.sources.csv import read_areas, read_incidents
 
@@ -46,11 +45,10 @@ def incident_table(spark: SparkSession, root: str) -> DataFrame:
     return build_incident_table(current_incident_rows(spark, root), tables.area_lookup(spark, root))
 
 
-def published_incident_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """The incident table published at ``target`` (a fresh folder by default), replacing all rows there, and read back."""
-    target = target or fresh_dir(spark, "incident-table")
-    publish(incident_table(spark, root), target, num_files=None)
-    return read_published(spark, target)
+def published_incident_table(spark: SparkSession, root: str, name: str = "incidents") -> DataFrame:
+    """The incident table published under a catalog name, replacing all rows there, and read back."""
+    publish_table(incident_table(spark, root), name)
+    return spark.table(name)
 
 
 def table_published_twice(spark: SparkSession, root: str, name: str = "published_incidents") -> DataFrame:

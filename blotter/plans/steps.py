@@ -21,14 +21,15 @@ from blotter.plans.incident_table import (
     AREAS_SQL,
     CURRENT_RUNS_SQL,
     DAY_SQL,
-    PUBLISHED_CTES,
+    INCIDENT_TABLE_SQL,
     STRICT_KEY_SQL,
     current_incident_rows,
     incident_table,
 )
+from blotter.plans.refresh import INCIDENTS, incident_feeds
 from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_RENAMES, RAW_INCIDENT_COLUMNS
 from blotter.session import fresh_dir
-from blotter.sinks.tables import SnapshotTable, land_raw, publish, read_published, read_raw
+from blotter.sinks.tables import compact, land_raw, read_raw, write_table
 from blotter.sources import tables
 
 RENAMED = [INCIDENT_RENAMES.get(c, c) for c in INCIDENT_COLUMNS]
@@ -62,18 +63,15 @@ def land_raw_rows(spark: SparkSession, root: str) -> DataFrame:
     """Land the current downloads in a fresh raw zone and read the zone back."""
     zone = fresh_dir(spark, "raw")
     rows = current_incident_rows(spark, root)
-    feeds = [r.feed for r in tables.feed_catalog(spark, root).filter(F.col("kind") == "incidents").collect()]
-    land_raw(rows, zone, "crime_data", feeds=feeds)
-    return read_raw(spark, zone, "crime_data")
+    land_raw(rows, zone, INCIDENTS, incident_feeds(tables.feed_catalog(spark, root)))
+    return read_raw(spark, zone, INCIDENTS).select(*rows.columns)
 
 
-def compact_output(spark: SparkSession, root: str, num_files: int = 1) -> DataFrame:
-    """Publish the incident table as ``num_files`` files and read it back."""
+def compact_output(spark: SparkSession, root: str, num_files: int | None = None) -> DataFrame:
+    """The incident table written in files sized to the data, or in ``num_files``, and read back."""
     target = fresh_dir(spark, "compact")
-    publish(incident_table(spark, root), target, num_files=num_files)
-    token = SnapshotTable(spark, target).manifest()[1][0].token
-    files = len(spark.read.parquet(f"{target}/data/_write={token}").inputFiles())
-    return read_published(spark, target).withColumn("files", F.lit(files))
+    write_table(compact(incident_table(spark, root), num_files), target)
+    return spark.read.parquet(target)
 
 
 _RENAMED_SQL = ", ".join(
@@ -101,4 +99,4 @@ FROM (SELECT DISTINCT community_area FROM incident_feed) t"""
 
 LAND_RAW_ROWS_SQL = "WITH " + CURRENT_RUNS_SQL + "\nSELECT * FROM current_rows"
 
-COMPACT_OUTPUT_SQL = PUBLISHED_CTES + "\nSELECT *, 1 AS files FROM published"
+COMPACT_OUTPUT_SQL = INCIDENT_TABLE_SQL

@@ -19,7 +19,7 @@ from blotter.plans.incident_table import (
     build_incident_table,
     current_incident_rows,
 )
-from blotter.sinks.tables import publish, write_table
+from blotter.sinks.tables import write_table
 from blotter.session import fresh_dir
 from blotter.sources import tables
 
@@ -72,7 +72,7 @@ def quarantine_bad_incidents(spark: SparkSession, root: str, out: str | None = N
     good, bad = split_quarantine(current_incident_rows(spark, root), areas)
     out = out or fresh_dir(spark, "validated")
     write_table(bad, f"{out}/quarantine")
-    publish(build_incident_table(good, areas), f"{out}/incidents", num_files=None)
+    write_table(build_incident_table(good, areas), f"{out}/incidents")
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -1,233 +1,127 @@
-"""Tables replaced by snapshot: written to a new folder, then switched to by a manifest.
-
-Layout of a table folder::
-
-    <path>/data/[<key>=<k>/]_write=<token>/...   files of one write, per key value
-    <path>/_log/v=<version>/*.json               manifest of one version: one row per part
-
-A version's manifest lists every part of the table (for a table split by
-feed, one part per feed, each naming the write it comes from and the
-download it was made from).  Readers take the highest committed version
-and read it in one scan of ``data/``: the manifest's (key, write) pairs
-become a filter on partition columns, so only those folders are listed
-and read, however many writes the table has had.
-Writers put data in a fresh folder first and commit the next version with
-``errorifexists``: a failed write leaves the previous version as it was, a
-concurrent writer of the same version fails instead of overwriting, and a
-reader never sees a half-written table.  Nothing is deleted; folders of
-superseded versions stay until a retention job removes them.
+"""Stored tables, written with Spark's own file and catalog writers.
+
+Two kinds are kept:
+
+* **Keyed folders** hold Parquet files partitioned by a key, such as the raw
+  zone with a partition for each feed.  Writing replaces the partitions of the
+  given keys and leaves the others alone (dynamic partition overwrite); a write
+  that fails leaves all of them as they were.
+* **Published tables** are catalog names.  New rows go to a new stored table
+  first, and the name, a view, is then switched to it: readers see the old rows
+  or the new ones, never a part of either.  A table may be published feed by
+  feed; the view then joins the feeds' latest stored rows and notes, as table
+  properties, where each feed's rows came from.
+
+Superseded stored tables stay until a retention job drops them.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-WHOLE = "*"
-WRITE = "_write"
+#: Prefix of the view properties that name a part's stored table and source.
+PART = "part."
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("v", T.LongType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("token", T.StringType()),
-    T.StructField("key_column", T.StringType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("schema", T.StringType()),
-])
 
+def compact(df: DataFrame, num_files: int | None = None) -> DataFrame:
+    """Rows unchanged, in as many output partitions as their size asks for, or in ``num_files``.
 
-@dataclass(frozen=True)
-class Part:
-    """One part of a table version: rows of ``key`` in write ``token`` (None: no rows)."""
-
-    key: str
-    token: str | None
-    key_column: str | None = None
-    source: str | None = None
+    By default Spark measures the rows while it shuffles them and forms
+    partitions of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``: a small
+    table becomes one file, a large one many, and skewed partitions are split.
+    """
+    return df.hint("rebalance") if num_files is None else df.repartition(num_files)
 
 
-def compact(df: DataFrame, num_files: int | None = 1) -> DataFrame:
-    """Set the number of output files; ``None`` keeps the plan's own partitioning.
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Iterable[str] = (), **options) -> None:
+    """Write ``df`` to a new location; fails if it already exists."""
+    df.write.format(fmt).mode("errorifexists").options(**options).save(path, partitionBy=list(partition_by) or None)
 
-    ``repartition`` rather than ``coalesce``: the work before the write stays
-    parallel and only the final write uses ``num_files`` tasks.
-    """
-    return df if num_files is None else df.repartition(num_files)
 
+def replace_parts(df: DataFrame, path: str, by: str, keys: Iterable) -> dict:
+    """Replace the partitions ``by`` = each of ``keys`` of a keyed folder with the rows of ``df``; returns rows per key.
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", num_files: int | None = None,
-                partition_by: Iterable[str] = (), **options) -> None:
-    """Write ``df`` to a new location; fails if it already exists."""
-    writer = compact(df, num_files).write.format(fmt).mode("errorifexists").options(**options)
-    cols = list(partition_by)
-    if cols:
-        writer = writer.partitionBy(*cols)
-    writer.save(path)
-
-
-class SnapshotTable:
-    """A table at ``path`` whose versions are switched atomically by manifest."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.path}/_log")
-        except AnalysisException:
-            return None
-
-    def manifest(self) -> tuple[int, list[Part], str | None]:
-        """(version, parts, schema json) of the latest committed version; version 0 if none."""
-        log = self._log()
-        if log is None:
-            return 0, [], None
-        latest = log.agg(F.max("v")).first()[0]
-        if latest is None:
-            return 0, [], None
-        rows = log.filter(F.col("v") == latest).collect()
-        parts = [Part(r.key, r.token, r.key_column, r.source) for r in rows if r.key is not None]
-        schema = next((r.schema for r in rows if r.schema), None)
-        return int(latest), parts, schema
-
-    def write(self, df: DataFrame, key_column: str | None = None, num_files: int | None = None,
-              fmt: str = "parquet") -> str:
-        """Add ``df`` as a new write (folders ``_write=<token>``, under ``key_column`` folders); returns the token.
-
-        Writes only ever add folders named by a fresh token, so appending to
-        ``data/`` never touches rows of another write.
-        """
-        token = uuid.uuid4().hex
-        tagged = compact(df, num_files).withColumn(WRITE, F.lit(token))
-        cols = ([key_column] if key_column else []) + [WRITE]
-        tagged.write.format(fmt).mode("append").partitionBy(*cols).save(f"{self.path}/data")
-        return token
-
-    def commit(self, parts: Iterable[Part], schema: T.StructType, expected_version: int | None = None) -> int:
-        """Make ``parts`` the table's next version; returns the new version number."""
-        version = self.manifest()[0] if expected_version is None else expected_version
-        new = version + 1
-        rows = [(new, p.key, p.token, p.key_column, p.source, schema.json()) for p in parts]
-        if not rows:
-            rows = [(new, None, None, None, None, schema.json())]
-        log = self.spark.createDataFrame(rows, _LOG_SCHEMA).drop("v")
-        log.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_log/v={new}")
-        return new
-
-    def read(self, fmt: str = "parquet") -> DataFrame:
-        """The latest committed version as one DataFrame (one scan, pruned to the named writes)."""
-        _, parts, schema_json = self.manifest()
-        if schema_json is None:
-            raise FileNotFoundError(f"no committed version under {self.path}")
-        schema = T.StructType.fromJson(json.loads(schema_json))
-        live = [p for p in parts if p.token is not None]
-        if not live:
-            return self.spark.createDataFrame([], schema)
-        key_column = live[0].key_column
-        stored = T.StructType(list(schema.fields) + [T.StructField(WRITE, T.StringType())])
-        df = self.spark.read.schema(stored).format(fmt).load(f"{self.path}/data")
-        if key_column is None:
-            chosen = F.col(WRITE).isin(sorted({p.token for p in live}))
-        else:
-            pairs = sorted({f"{p.key}/{p.token}" for p in live})
-            chosen = F.concat(F.col(key_column).cast("string"), F.lit("/"), F.col(WRITE)).isin(pairs)
-        return df.filter(chosen).select(*schema.fieldNames())
-
-    def sources(self) -> dict[str, str | None]:
-        """Per part key, the source recorded when it was committed."""
-        return {p.key: p.source for p in self.manifest()[1]}
-
-
-def publish(df: DataFrame, path: str, num_files: int | None = 1, source: str | None = None) -> int:
-    """Replace the whole table at ``path`` with ``df``; returns the committed version.
-
-    One output file by default, as the published table has always been.
+    ``keys`` are few (feeds, or one micro-batch).  A key without rows in ``df``
+    ends up empty; rows with other keys are not written.
+    """
+    keys = list(keys)
+    written = Observation()
+    rows = df.filter(F.col(by).isin(keys)).observe(
+        written, F.count(F.lit(1)).alias("rows"), *(F.count(F.when(F.col(by) == k, 1)).alias(f"key {k}") for k in keys))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    counts = {k: written.get[f"key {k}"] for k in keys}
+    for key in (k for k, n in counts.items() if not n):
+        df.sparkSession.createDataFrame([], df.drop(by).schema).write.mode("overwrite").parquet(f"{path}/{by}={key}")
+    return counts
+
+
+def land_raw(df: DataFrame, root: str, dataset: str, feeds: Iterable[int]) -> dict:
+    """Land rows in the raw zone ``<root>/<dataset>``, replacing only ``feeds``; returns rows per feed.
+
+    Values are written unchanged: text stays text, no trimming.  A listed feed
+    without rows is emptied.
     """
-    table = SnapshotTable(df.sparkSession, path)
-    version = table.manifest()[0]
-    token = table.write(df, num_files=num_files)
-    return table.commit([Part(WHOLE, token, None, source)], df.schema, expected_version=version)
+    return replace_parts(df, f"{root.rstrip('/')}/{dataset}", "feed", feeds)
 
 
-def publish_table(df: DataFrame, table: str, fmt: str = "parquet", **options) -> None:
-    """Make ``df`` what the catalog name ``table`` shows, in place of anything published there before.
+def read_raw(spark: SparkSession, root: str, dataset: str, feeds: Sequence[int] | None = None) -> DataFrame:
+    """Rows of the raw zone ``<root>/<dataset>``, of all feeds that were ever landed or only of ``feeds``."""
+    rows = spark.read.parquet(f"{root.rstrip('/')}/{dataset}")
+    return rows if feeds is None else rows.filter(F.col("feed").isin(list(feeds)))
 
-    The rows go to a new table (any connector ``format``) first; ``table`` is a view that is then
-    switched to it.  A failed write leaves the previous rows readable and complete, and readers that
-    began earlier finish on the rows they began with.
-    """
+
+def _store(df: DataFrame, table: str, fmt: str, options: dict, partition_by: Sequence[str] = ()) -> str:
+    """``df`` as a new catalog table beside ``table``; returns its name."""
     stored = f"{table}_{uuid.uuid4().hex}"
     if "path" in options:  # each table has a folder of its own below a given location
-        options["path"] = f"{options['path']}/{stored}"
-    df.write.format(fmt).options(**options).mode("errorifexists").saveAsTable(stored)
-    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {stored}")
+        options = {**options, "path": f"{options['path']}/{stored}"}
+    df.write.format(fmt).options(**options).mode("errorifexists").saveAsTable(stored, partitionBy=list(partition_by) or None)
+    return stored
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a table written with ``publish`` or ``land_raw``."""
-    return SnapshotTable(spark, path).read()
+def publish_table(df: DataFrame, table: str, fmt: str = "parquet", num_files: int | None = None, **options) -> None:
+    """Make ``df`` what the catalog name ``table`` shows, in place of anything published there before.
 
+    ``fmt`` may be any connector's format.  A failed write leaves the previous
+    rows readable and complete, and readers that began earlier finish on the
+    rows they began with.
+    """
+    stored = _store(compact(df, num_files), table, fmt, options)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {stored}")
 
-def replace_parts(df: DataFrame, path: str, key_column: str, keys: Iterable, sources: Mapping | None = None,
-                  num_files: int | None = None, drop: Iterable[str] = ()) -> int:
-    """Replace the parts ``keys`` of a keyed table with the rows of ``df``, keeping the other parts.
 
-    A key with no rows in ``df`` becomes empty (its part points at a write
-    without that key's folder); parts in ``drop`` leave the table.  Returns
-    the committed version.
-    """
-    table = SnapshotTable(df.sparkSession, path)
-    version, parts, _ = table.manifest()
-    keys = [str(k) for k in keys]
-    token = table.write(df.filter(F.col(key_column).cast("string").isin(keys)), key_column=key_column,
-                        num_files=num_files)
-    gone = {*keys, *drop}
-    kept = {p.key: p for p in parts if p.key not in gone}
-    src = {str(k): (None if v is None else str(v)) for k, v in (sources or {}).items()}
-    for k in keys:
-        kept[k] = Part(k, token, key_column, src.get(k))
-    return table.commit(sorted(kept.values(), key=lambda p: p.key), df.schema, expected_version=version)
-
-
-def land_raw(df: DataFrame, root: str, dataset: str, feeds: Iterable | None = None,
-             sources: Mapping | None = None) -> int:
-    """Land rows into the raw zone ``<root>/<dataset>``, replacing only the given feeds.
-
-    Values are written unchanged (text stays text, no trimming).  ``feeds``
-    defaults to the feeds present in ``df``; a listed feed without rows is
-    emptied.  Returns the raw zone's new version.
-    """
-    if feeds is None:
-        feeds = [r[0] for r in df.select("feed").distinct().collect()]
-    return replace_parts(df, f"{root.rstrip('/')}/{dataset}", "feed", feeds, sources)
+def published_sources(spark: SparkSession, table: str) -> dict[str, str]:
+    """For each part of a table published in parts, the source noted with it; empty if there is no such table."""
+    return {key: source for key, (_, source) in _parts(spark, table).items()}
 
 
-def read_raw(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """Current rows of the raw zone ``<root>/<dataset>``."""
-    return read_published(spark, f"{root.rstrip('/')}/{dataset}")
+def _parts(spark: SparkSession, table: str) -> dict[str, list[str]]:
+    if not spark.catalog.tableExists(table):
+        return {}
+    return {r.key.removeprefix(PART): json.loads(r.value)
+            for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if r.key.startswith(PART)}
 
 
-def compact_table(spark: SparkSession, path: str, num_files: int | None = None) -> int:
-    """Fold every live part of the table at ``path`` into one write; returns the version then current.
+def publish_parts(df: DataFrame, table: str, by: str, sources: Mapping[int, str]) -> None:
+    """Replace the parts ``by`` = each key of ``sources`` of a published table, keeping its other parts untouched.
 
-    Keys, sources and rows stay as they were; only the number of folders and
-    files shrinks, so reads list less.  Like every write, it commits a new
-    version and leaves the folded folders in place.
+    All new parts are written in one job and appear at once.  ``sources`` notes
+    for each key where its rows came from (``published_sources``); a key without
+    rows in ``df`` becomes empty.
     """
-    table = SnapshotTable(spark, path)
-    version, parts, schema_json = table.manifest()
-    live = [p for p in parts if p.token is not None]
-    if len({p.token for p in live}) <= 1 or schema_json is None:
-        return version
-    schema = T.StructType.fromJson(json.loads(schema_json))
-    token = table.write(table.read(), key_column=live[0].key_column, num_files=num_files)
-    folded = [Part(p.key, token if p.token is not None else None, p.key_column, p.source) for p in parts]
-    return table.commit(folded, schema, expected_version=version)
+    spark = df.sparkSession
+    stored = _store(df.filter(F.col(by).isin(list(sources))), table, "parquet", {}, [by])
+    parts = _parts(spark, table) | {str(key): [stored, source] for key, source in sources.items()}
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    held: dict[str, list[str]] = {}
+    for key, (name, _) in sorted(parts.items()):
+        held.setdefault(name, []).append(key)
+    selects = [f"SELECT {columns} FROM {name} WHERE `{by}` IN ({', '.join(keys)})"
+               for name, keys in (held or {stored: ["null"]}).items()]
+    notes = ", ".join(["'parted.by' = '" + by + "'", *(f"'{PART}{key}' = '{json.dumps(part)}'" for key, part in parts.items())])
+    spark.sql(f"CREATE OR REPLACE VIEW {table} TBLPROPERTIES ({notes}) AS {' UNION ALL '.join(selects)}")

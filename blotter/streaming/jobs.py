@@ -3,10 +3,9 @@
 Input is a stream of raw incident rows (run_id, feed and the 30 text
 columns), attempt after attempt.  The run
 log and the area lookup are static tables joined to each micro-batch.
-Every job keeps its progress in its streaming checkpoint, and every sink
-write is idempotent per batch (a replayed batch after a restart rewrites the
-same result or is skipped), so a restart neither loses nor repeats an
-attempt.
+Every job keeps its progress in its streaming checkpoint and writes each
+micro-batch to a partition of its own: a batch that runs again after a restart
+replaces what it wrote before, so no attempt is lost or repeated.
 """
 
 from __future__ import annotations
@@ -17,10 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions import parse_us_time
 from blotter.operators.incidents import derive_columns, project_output
-from blotter.plans.incident_table import build_incident_table, kept_rows
+from blotter.plans.incident_table import kept_rows
+from blotter.plans.refresh import with_feed
 from blotter.plans.validation import with_reasons
-from blotter.schemas import OUTPUT_COLUMNS, RAW_INCIDENT_COLUMNS
-from blotter.sinks.tables import SnapshotTable, publish, read_published, replace_parts
+from blotter.schemas import RAW_INCIDENT_COLUMNS
+from blotter.sinks.tables import publish_parts, published_sources, replace_parts
 
 
 def counted(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
@@ -29,47 +29,40 @@ def counted(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
     return arrivals.join(F.broadcast(ok), "run_id")
 
 
-def incident_table_stream(arrivals: DataFrame, runs: DataFrame, areas: DataFrame, target: str,
+def publish_latest(staged: str, runs: DataFrame, areas: DataFrame, table: str, where: str = "true") -> None:
+    """Let ``table`` show, for each feed, the staged rows of its latest success attempt that has arrived.
+
+    Order is by run_day, then attempt.  Each feed's part of the published table notes its attempt and the
+    micro-batches it came in, so only feeds with something newer are built again, and all change at once.
+    """
+    spark = runs.sparkSession
+    held = published_sources(spark, table)
+    known = {a.run_id: (a.run_day, a.attempt, a.run_id, a.feed) for a in runs.filter(F.col("status") == "success").collect()}
+    shown = {int(feed): known.get(int(source.split(":")[0])) for feed, source in held.items()}
+    open_runs = [run for run, a in known.items() if shown.get(a[3]) is None or a >= shown[a[3]]]
+    arrived = spark.read.parquet(staged).filter(F.col("run_id").isin(open_runs))
+    batches: dict[int, list[int]] = {}
+    for row in arrived.select("run_id", "batch").distinct().collect():
+        batches.setdefault(row.run_id, []).append(row.batch)
+    latest = {known[run][3]: run for run in sorted(batches, key=known.get)}
+    sources = {feed: f"{run}:{','.join(map(str, sorted(batches[run])))}" for feed, run in latest.items()}
+    newer = {feed: source for feed, source in sources.items() if held.get(str(feed)) != source}
+    if newer or not held:
+        rows = arrived.filter(F.col("run_id").isin([latest[f] for f in newer])).filter(where)
+        publish_parts(with_feed(rows.select("run_id", "feed", *RAW_INCIDENT_COLUMNS), areas), table, "feed", newer)
+
+
+def incident_table_stream(arrivals: DataFrame, runs: DataFrame, areas: DataFrame, staged: str, table: str,
                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the incident table at ``target`` current as attempts arrive.
-
-    Arriving rows are staged in ``<target>-staged``, one part for each attempt
-    and micro-batch, so an attempt may arrive over several batches and may be
-    marked success after its rows came.  After each batch every feed shows the
-    staged rows of its latest success attempt (by run_day, then attempt);
-    attempts before that one leave the staging table.  A batch replayed after
-    a restart replaces its own parts and nothing else.
+    """Keep the incident table published under the name ``table`` current as attempts arrive.
+
+    Arriving rows are staged in the folder ``staged``, so an attempt may arrive over several micro-batches and may
+    be marked success after its rows came.
     """
-    staged = f"{target}-staged"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tagged = batch.withColumn("part", F.concat_ws("-", "feed", "run_id", F.lit(batch_id)))
-        new = [r.part for r in tagged.select("part").distinct().collect()]
-        if new:
-            replace_parts(tagged, staged, "part", new)
-        parts: dict[int, list[str]] = {}
-        for key in SnapshotTable(spark, staged).sources():
-            parts.setdefault(int(key.split("-")[1]), []).append(key)
-        latest: dict[int, object] = {}
-        order = lambda a: (a.run_day, a.attempt, a.run_id)
-        for a in runs.filter(F.col("status") == "success").collect():
-            if a.run_id in parts and (a.feed not in latest or order(a) > order(latest[a.feed])):
-                latest[a.feed] = a
-        held = SnapshotTable(spark, target).sources()
-        sources = {f: f"{a.run_day}|{a.attempt}|{','.join(sorted(parts[a.run_id]))}" for f, a in latest.items()}
-        newer = [f for f in latest if held.get(str(f)) != sources[f]]
-        if newer or batch_id == 0:
-            chosen = (read_published(spark, staged) if parts else tagged).filter(
-                F.col("run_id").isin([latest[f].run_id for f in newer]))
-            table = project_output(kept_rows(chosen.select("run_id", "feed", *RAW_INCIDENT_COLUMNS), areas)
-                                   .transform(derive_columns), [*OUTPUT_COLUMNS, "feed"])
-            replace_parts(table, target, "feed", newer, sources={f: sources[f] for f in newer})
-        days = {r.run_id: r for r in runs.collect()}
-        old = [key for run, keys in parts.items() for key in keys
-               if run in days and days[run].feed in latest and order(days[run]) < order(latest[days[run].feed])]
-        if old:
-            replace_parts(tagged.limit(0), staged, "part", [], drop=old)
+        _write_batch(batch, staged, batch_id)
+        publish_latest(staged, runs, areas, table)
 
     return _start(arrivals.writeStream.foreachBatch(apply), checkpoint, trigger)
 
@@ -96,7 +89,13 @@ def latest_versions_stream(arrivals: DataFrame, runs: DataFrame, target: str, ch
 
 def read_batches(spark, target: str) -> DataFrame:
     """All rows written by a per-batch sink, with their ``batch`` number."""
-    return read_published(spark, target)
+    return spark.read.parquet(target)
+
+
+def read_last_batch(spark, target: str) -> DataFrame:
+    """What the last micro-batch wrote, for sinks whose batches hold the complete result."""
+    batches = read_batches(spark, target)
+    return batches.filter(F.col("batch") == batches.agg(F.max("batch")).first()[0]).drop("batch")
 
 
 def read_latest_versions(spark, target: str) -> DataFrame:
@@ -117,7 +116,7 @@ def area_day_counts_stream(arrivals: DataFrame, runs: DataFrame, areas: DataFram
 
     Streaming de-duplication of (COMMUNITY, Date, ID) keeps each pair once in
     state, and a count over the de-duplicated stream gives distinct IDs; no
-    row is dropped for being late.  Each batch publishes the complete counts.
+    row is dropped for being late.  Each batch holds the complete counts (``read_last_batch``).
     """
     rows = counted(arrivals, runs).select("run_id", "feed", *RAW_INCIDENT_COLUMNS)
     published = project_output(kept_rows(rows, areas).transform(derive_columns))
@@ -125,25 +124,26 @@ def area_day_counts_stream(arrivals: DataFrame, runs: DataFrame, areas: DataFram
               .groupBy("COMMUNITY", "Date").agg(F.count("*").alias("incidents")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, target, num_files=1, source=str(batch_id))
+        _write_batch(batch, target, batch_id)
 
     return _start(counts.writeStream.outputMode("complete").foreachBatch(apply), checkpoint, trigger)
 
 
-def quarantine_stream(arrivals: DataFrame, runs: DataFrame, areas: DataFrame, good_target: str,
-                      quarantine_target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Split counted rows: bad ones to a quarantine with reasons, the others on to an incident table."""
+def quarantine_stream(arrivals: DataFrame, runs: DataFrame, areas: DataFrame, staged: str, table: str,
+                      quarantine: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Split counted rows: bad ones go to the folder ``quarantine`` with their reasons, the others on to ``table``.
+
+    The quarantine keeps the bad rows of every counted attempt.  The incident table shows the good rows of each
+    feed's latest one, also if that attempt has none.
+    """
     checked = with_reasons(counted(arrivals, runs).select("run_id", "feed", *RAW_INCIDENT_COLUMNS), areas)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        good = batch.filter(F.size("reasons") == 0).drop("reasons", "matches")
-        bad = batch.filter(F.size("reasons") > 0).select(
-            "feed", "run_id", F.col("id").alias("ID"), F.col("community_area").alias("community_area_text"),
-            F.col("date").alias("date_text"), "reasons")
-        _write_batch(build_incident_table(good, areas), good_target, batch_id)
-        _write_batch(bad, quarantine_target, batch_id)
-        batch.unpersist()
+        _write_batch(batch, staged, batch_id)
+        bad = batch.sparkSession.read.parquet(staged).filter(F.col("batch") == batch_id).filter(F.size("reasons") > 0)
+        _write_batch(bad.select("feed", "run_id", F.col("id").alias("ID"), F.col("community_area").alias("community_area_text"),
+                                F.col("date").alias("date_text"), "reasons"), quarantine, batch_id)
+        publish_latest(staged, runs, areas, table, "size(reasons) = 0")
 
     return _start(checked.writeStream.foreachBatch(apply), checkpoint, trigger)
 
@@ -171,11 +171,7 @@ def late_drop_counts_stream(arrivals: DataFrame, runs: DataFrame, areas: DataFra
 
 
 def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    """Make one micro-batch's rows the part ``batch=<id>`` of ``target``.
-
-    A batch replayed after a restart replaces its own part, so each batch's
-    rows appear exactly once whatever happened to an earlier attempt.
-    """
+    """Make one micro-batch's rows the partition ``batch=<id>`` of ``target``, in place of an earlier try of the same batch."""
     replace_parts(df.withColumn("batch", F.lit(batch_id).cast("bigint")), target, "batch", [batch_id])
 
 

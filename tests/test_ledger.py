@@ -1,10 +1,12 @@
-"""Incremental merge and append-only history, replayed over every download, equal the batch jobs."""
+"""Merged table and history, kept download by download, equal what one batch job computes over all of them."""
+
+import uuid
 
 import oracle
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import history, ledger
-from blotter.sinks.tables import SnapshotTable
 from blotter.sources import tables
 
 ROOT = oracle.data_root("sf0.001")
@@ -14,28 +16,35 @@ def _sorted(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
-FEEDS = [0, 2]
-
-
-def test_merge_and_history_equal_batch_results(spark, scratch):
-    # Both tables are kept per feed, so two feeds (one with a retried attempt) stand for all.
+@pytest.fixture(scope="module")
+def stored(spark):
     feed_rows, runs = tables.incident_feed(spark, ROOT), tables.feed_runs(spark, ROOT)
-    runs = runs.filter(F.col("feed").isin(FEEDS))
-    table, log = f"{scratch}/merged", f"{scratch}/history"
-    ledger.replay_downloads(spark, feed_rows, runs, table=table, log=log)
-    merged = history.merge_current_incidents(spark, ROOT).filter(F.col("feed").isin(FEEDS))
-    scd2 = history.incident_history_scd2(spark, ROOT).filter(F.col("feed").isin(FEEDS))
-    assert _sorted(ledger.merged_table(spark, table)) == _sorted(merged)
-    assert _sorted(ledger.history_view(spark, log)) == _sorted(scd2)
-    versions = SnapshotTable(spark, log).manifest()[0]
-    assert ledger.replay_downloads(spark, feed_rows, runs, table=table, log=log) == 0
-    assert SnapshotTable(spark, log).manifest()[0] == versions
-
-
-def test_failed_attempts_are_never_merged(spark, scratch):
-    feed_rows = tables.incident_feed(spark, ROOT)
-    runs = tables.feed_runs(spark, ROOT).filter(F.col("feed") == 4)
-    table = f"{scratch}/merged"
-    ledger.replay_downloads(spark, feed_rows, runs, table=table)
-    ok = {str(r.run_id) for r in runs.filter(F.col("status") == "success").collect()}
-    assert {v.split(":")[1] for v in SnapshotTable(spark, table).sources().values()} <= ok
+    days = sorted(r.run_day for r in runs.select("run_day").distinct().collect())
+    return feed_rows, runs, runs.filter(F.col("run_day") <= days[2])
+
+
+def test_merge_equals_the_batch_job_also_after_a_stop(spark, stored):
+    feed_rows, runs, early = stored
+    table = f"merged_{uuid.uuid4().hex}"
+    successes = runs.filter("status = 'success' and feed < 5").count()
+    first = ledger.merge_downloads(feed_rows, early.filter("feed < 5"), table)
+    ids = {(r.feed, r.ID) for r in ledger.merged_incidents(spark, table).collect()}
+    current = history.current_rows(feed_rows, early).select("feed", "id").distinct().collect()
+    assert ids == {(r.feed, r.id) for r in current}  # missing keys are deleted with each download
+    assert first + ledger.merge_downloads(feed_rows, runs.filter("feed < 5"), table) == successes
+    merged = _sorted(ledger.merged_incidents(spark, table))
+    assert merged == _sorted(history.merge_current_incidents(spark, ROOT))
+    assert ledger.merge_downloads(feed_rows, runs.filter("feed < 5"), table) == 0
+    assert _sorted(ledger.merged_incidents(spark, table)) == merged
+
+
+def test_history_equals_the_batch_job_and_never_changes_earlier_partitions(spark, stored, scratch):
+    feed_rows, runs, early = stored
+    folder, runs, early = f"{scratch}/history", runs.filter("feed < 5"), early.filter("feed < 5")
+    first = ledger.record_history(feed_rows, early, folder)
+    files = set(spark.read.parquet(folder).inputFiles())
+    assert first + ledger.record_history(feed_rows, runs, folder) == runs.filter("status = 'success'").count()
+    assert files < set(spark.read.parquet(folder).inputFiles())
+    whole = _sorted(ledger.history_view(spark, runs, folder))
+    assert whole == _sorted(history.incident_history_scd2(spark, ROOT))
+    assert ledger.record_history(feed_rows, runs, folder) == 0
