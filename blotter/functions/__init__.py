@@ -3,10 +3,12 @@
 from blotter.functions.dates import (
     DAY_FORMAT,
     EVENT_TIME_FORMAT,
+    ISO_TIME_FORMAT,
     format_day,
     hours_between,
     incident_day_text,
     parse_event_time,
+    parse_iso_time,
     parse_us_time,
 )
 from blotter.functions.keys import lenient_int, strict_int
@@ -21,8 +23,9 @@ from blotter.functions.text import (
 )
 
 __all__ = [
-    "DAY_FORMAT", "EVENT_TIME_FORMAT", "exact_decimal", "format_day", "hours_between",
+    "DAY_FORMAT", "EVENT_TIME_FORMAT", "ISO_TIME_FORMAT", "exact_decimal", "format_day", "hours_between",
     "id_order_key", "incident_day_text", "is_false", "is_true", "lenient_int",
-    "location_label", "normalize_type", "parse_event_time", "parse_us_time",
+    "location_label", "normalize_type", "parse_event_time", "parse_iso_time",
+    "parse_us_time",
     "strict_int", "street_of",
 ]

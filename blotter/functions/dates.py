@@ -17,6 +17,14 @@ EVENT_TIME_PATTERN = (
     r"(0?[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) ([AaPp][Mm])\z"
 )
 
+# ISO times, with up to six digits of a second's fraction or none.
+ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+ISO_TIME_PATTERN = (
+    r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])T"
+    r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z"
+)
+
 DAY_FORMAT = "yyyy-M-d"
 
 
@@ -37,17 +45,24 @@ def parse_us_time(c) -> Column:
     return F.when(valid, F.to_timestamp_ntz(c, F.lit(EVENT_TIME_FORMAT)))
 
 
-def parse_event_time(c, formats: Sequence[str] | None = None) -> Column:
-    """Incident time from text, trying the feed's format then any extra Spark patterns.
+def parse_iso_time(c) -> Column:
+    """Parse 'yyyy-MM-ddTHH:mm:ss' text, with or without a fraction, to a timestamp_ntz; null when it does not match.
 
-    ``formats`` adds patterns such as ``"yyyy-MM-dd'T'HH:mm:ss.SSS"``; each is
-    tried with ``try_to_timestamp`` so unparseable text is null, never an error.
+    Like ``parse_us_time`` it is exact: digits of fixed count, real days, no zone and nothing around the time.
     """
     c = _col(c)
-    tries = [parse_us_time(c)]
-    for fmt in formats or ():
-        tries.append(F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz"))
-    return tries[0] if len(tries) == 1 else F.coalesce(*tries)
+    return F.when(c.rlike(ISO_TIME_PATTERN), c.try_cast("timestamp_ntz"))
+
+
+_PARSERS = {EVENT_TIME_FORMAT: parse_us_time, ISO_TIME_FORMAT: parse_iso_time}
+
+
+def parse_event_time(c, formats: Sequence[str] = (EVENT_TIME_FORMAT,)) -> Column:
+    """Incident time from text in the first of ``formats`` that it matches exactly; null when it matches none.
+
+    Known formats are ``EVENT_TIME_FORMAT``, the feeds' own, and ``ISO_TIME_FORMAT``.
+    """
+    return F.coalesce(*(_PARSERS[fmt](c) for fmt in formats))
 
 
 def format_day(ts, fmt: str = DAY_FORMAT) -> Column:

@@ -5,19 +5,29 @@ functions into edges (one row per polygon side), and each edge is indexed
 by the latitude bands it crosses.  A point meets only the edges of its own
 band (an equi-join), and the even-odd rule over those edges -- a ray cast
 towards increasing longitude -- decides inside; a point on an edge counts
-as inside.  Coordinates are decimal(16,12), so differences and their
-products stay exact within Spark's 38-digit decimals and no rounding
-decides a boundary case.
+as inside.
+
+Most points need no test of their own.  A grid divides the map into cells, and
+where no edge crosses a cell, all its points lie in the same areas as its centre:
+only the centre is tested, once for all of them.  Points in cells that an edge
+crosses are tested one by one.
+
+Coordinates have 17 decimals, more than a double can tell apart.  Differences
+along an edge (of less than 10 degrees) and their products then stay exact within
+Spark's 38-digit decimals, and no rounding decides a boundary case.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import lenient_int
 
-COORD = "decimal(16,12)"
+COORD = "decimal(20,17)"
+_DIFFERENCE = "decimal(18,17)"
 
 # Text of one number inside WKT: optional sign, digits, optional fraction.
 _NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
@@ -25,6 +35,9 @@ _NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
 # Latitude bands per degree used to index edges.
 BANDS_PER_DEGREE = 1000
 
+# Grid cells per degree; half a cell is an exact decimal.
+CELLS_PER_DEGREE = 200
+
 
 def _coord(c: Column) -> Column:
     return F.when(c.rlike(f"^{_NUMBER}\\z"), c.try_cast(COORD))
@@ -69,31 +82,64 @@ def polygon_edges(areas: DataFrame, bands_per_degree: int = BANDS_PER_DEGREE) ->
     return edges.withColumn("band", F.explode(F.sequence(lo, hi)))
 
 
-def locate_points(points: DataFrame, edges: DataFrame, lon: str = "lon", lat: str = "lat",
-                  bands_per_degree: int = BANDS_PER_DEGREE) -> DataFrame:
-    """For each distinct (lon, lat) point: the smallest area key whose polygon holds it, and its name.
+def _cell(c) -> Column:
+    return F.floor(c * CELLS_PER_DEGREE).cast("bigint")
+
 
-    ``points`` has decimal(16,12) columns ``lon`` and ``lat``; the result has
-    one row per distinct point with area_key and community (null when no
-    polygon holds it).
+def _centre(cell: str) -> Column:
+    return ((2 * F.col(cell) + 1).cast("decimal(18,0)") * F.lit(Decimal(1) / (2 * CELLS_PER_DEGREE))).cast(COORD)
+
+
+def crossed_cells(edges: DataFrame) -> DataFrame:
+    """(cx, cy): the grid cells that an edge runs through, and some right beside it.
+
+    Column by column, an edge crosses the cells between its heights at the column's two sides; one more on either
+    side makes up for rounding.
     """
-    pts = points.select(F.col(lon).alias("px"), F.col(lat).alias("py")).distinct()
-    banded = pts.filter(F.col("px").isNotNull() & F.col("py").isNotNull()).withColumn(
-        "band", F.floor(F.col("py") * bands_per_degree).cast("bigint"))
-    j = banded.join(edges, "band")
+    sides = edges.select("x1", "y1", "x2", "y2").distinct()
+    x1, y1, x2, y2 = (F.col(c).cast("double") * CELLS_PER_DEGREE for c in ("x1", "y1", "x2", "y2"))
+    columns = sides.withColumn("cx", F.explode(F.sequence(_cell(F.least("x1", "x2")), _cell(F.greatest("x1", "x2")))))
+    height = [F.when(x1 == x2, y).otherwise(y1 + (y2 - y1) * (F.greatest(F.least(F.col("cx") + k, F.greatest(x1, x2)),
+                                                                       F.least(x1, x2)) - x1) / (x2 - x1))
+              for k, y in ((0, y1), (1, y2))]
+    low, high = (F.floor(f(*height)).cast("bigint") for f in (F.least, F.greatest))
+    return columns.select("cx", F.explode(F.sequence(low - 1, high + 1)).alias("cy")).distinct()
+
+
+def _areas_holding(points: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each point (px, py) inside some polygon or on its edge: the smallest area key, and its name."""
+    j = points.withColumn("band", F.floor(F.col("py") * BANDS_PER_DEGREE).cast("bigint")).join(edges, "band")
     x1, y1, x2, y2, px, py = (F.col(c) for c in ("x1", "y1", "x2", "y2", "px", "py"))
-    cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
-    on_edge = ((cross == 0) & px.between(F.least(x1, x2), F.greatest(x1, x2))
-               & py.between(F.least(y1, y2), F.greatest(y1, y2)))
     straddles = (y1 > py) != (y2 > py)
-    right = F.when(y2 > y1, cross > 0).otherwise(cross < 0)
-    per_poly = j.groupBy("px", "py", "poly", "area_key", "community").agg(
-        F.max(on_edge.cast("int")).alias("_on"),
-        F.sum((straddles & right).cast("int")).alias("_crossings"))
-    holding = per_poly.filter((F.col("_on") == 1) | (F.col("_crossings") % 2 == 1))
-    best = holding.groupBy("px", "py").agg(F.min(F.struct("area_key", "community")).alias("_b"))
-    located = best.select("px", "py", F.col("_b.area_key").alias("area_key"), F.col("_b.community").alias("community"))
-    return pts.join(located, ["px", "py"], "left").withColumnsRenamed({"px": lon, "py": lat})
+    beside = px.between(F.least(x1, x2), F.greatest(x1, x2))
+    gap = lambda a, b: (a - b).try_cast(_DIFFERENCE)
+    cross = gap(x2, x1) * gap(py, y1) - gap(y2, y1) * gap(px, x1)
+    # Only beside an edge does the product decide; left of it the ray always meets the edge, right of it never.
+    side = F.when(beside, F.when(y2 > y1, cross > 0).otherwise(cross < 0)).otherwise(px < x1)
+    on_edge = beside & py.between(F.least(y1, y2), F.greatest(y1, y2)) & (cross == 0)
+    holding = (j.groupBy("px", "py", "poly", "area_key", "community")
+               .agg(F.max(F.coalesce(on_edge, F.lit(False))).alias("_on"),
+                    F.sum((straddles & side).cast("int")).alias("_crossings"))
+               .filter(F.col("_on") | (F.col("_crossings") % 2 == 1)))
+    best = holding.groupBy("px", "py").agg(F.min("area_key").alias("area_key"),
+                                           F.min(F.struct("area_key", "community")).alias("_b"))
+    return best.select("px", "py", "area_key", F.col("_b.community").alias("community"))
+
+
+def locate_points(points: DataFrame, edges: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """For each distinct (lon, lat) point: the smallest area key whose polygon holds it, and its name.
+
+    ``points`` has decimal columns ``lon`` and ``lat`` (``readable_coordinate``); the result has one row per
+    distinct point with area_key and community (null when no polygon holds it).
+    """
+    pts = (points.select(F.col(lon).alias("_x"), F.col(lat).alias("_y")).distinct()
+           .withColumns({"cx": _cell(F.col("_x")), "cy": _cell(F.col("_y"))})
+           .join(crossed_cells(edges).withColumn("crossed", F.lit(True)), ["cx", "cy"], "left")
+           .withColumns({"px": F.when(F.col("crossed"), F.col("_x")).otherwise(_centre("cx")),
+                         "py": F.when(F.col("crossed"), F.col("_y")).otherwise(_centre("cy"))}))
+    held = _areas_holding(pts.select("px", "py").filter("px is not null and py is not null").distinct(), edges)
+    return (pts.join(held, ["px", "py"], "left")
+            .select(F.col("_x").alias(lon), F.col("_y").alias(lat), "area_key", "community"))
 
 
 def readable_coordinate(c) -> Column:

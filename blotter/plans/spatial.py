@@ -63,7 +63,7 @@ pts AS (SELECT rid, area_key, community, pidx, ridx, unnest(q) AS ptext, generat
   SELECT *, regexp_split_to_array(trim(rtext), '\s*,\s*') AS q FROM rings) t),
 xy AS (SELECT *, regexp_split_to_array(trim(ptext), '\s+') AS v FROM pts),
 parsed AS (SELECT *, len(v) = 2 AND regexp_full_match(v[1], '[+-]?[0-9]+(\.[0-9]+)?') AND regexp_full_match(v[2], '[+-]?[0-9]+(\.[0-9]+)?') AS ok,
-  TRY_CAST(v[1] AS DECIMAL(16,12)) AS x, TRY_CAST(v[2] AS DECIMAL(16,12)) AS y,
+  TRY_CAST(v[1] AS DECIMAL(18,14)) AS x, TRY_CAST(v[2] AS DECIMAL(18,14)) AS y,
   count(*) OVER (PARTITION BY rid, pidx, ridx) AS n FROM xy),
 bad AS (SELECT DISTINCT rid FROM parsed WHERE NOT ok OR n < 4),
 edges AS (SELECT * FROM (SELECT rid, pidx, area_key, community, x AS x1, y AS y1,
@@ -72,7 +72,7 @@ edges AS (SELECT * FROM (SELECT rid, pidx, area_key, community, x AS x1, y AS y1
 cur AS (SELECT * FROM incident_feed WHERE run_id IN (SELECT run_id FROM (
   SELECT run_id, row_number() OVER (PARTITION BY feed ORDER BY run_day DESC, attempt DESC, run_id DESC) AS rk
   FROM feed_runs WHERE status = 'success') t WHERE rk = 1)),
-readable AS (SELECT *, CAST(latitude AS DECIMAL(16,12)) AS py, CAST(longitude AS DECIMAL(16,12)) AS px FROM cur
+readable AS (SELECT *, CAST(latitude AS DECIMAL(18,14)) AS py, CAST(longitude AS DECIMAL(18,14)) AS px FROM cur
   WHERE regexp_full_match(latitude, '[+-]?[0-9]+(\.[0-9]+)?') AND regexp_full_match(longitude, '[+-]?[0-9]+(\.[0-9]+)?')),
 points AS (SELECT DISTINCT px, py FROM readable),
 hits AS (SELECT p.px, p.py, e.rid, e.pidx, e.area_key, e.community,

@@ -46,7 +46,7 @@ def test_the_raw_zone_is_one_scan_of_the_wanted_partitions(spark, scratch):
     for i in range(4):
         land_raw(_rows(spark, [(i % 2, str(i), "v")]), scratch, "crime", [i % 2])
     plan = read_raw(spark, scratch, "crime", [1])._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan") == 1 and "PartitionFilters: [feed" in plan
+    assert plan.count("FileScan") == 1 and "(feed#" in plan.split("PartitionFilters: ")[1].split("]")[0]
 
 
 def test_first_write_may_be_empty(spark, scratch):
