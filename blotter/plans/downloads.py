@@ -245,9 +245,9 @@ WHERE c.row_limit IS NULL OR r.row_rank <= c.row_limit"""
 
 
 def id_less(a, b):
-    """a < b for incident IDs: as 64-bit integers when both are, else as text."""
+    """a < b for incident IDs: as 64-bit integers when both are and differ ('7' and '07' don't), else as text."""
     an, bn = id_order_key(a).getField("n"), id_order_key(b).getField("n")
-    return F.when(an.isNotNull() & bn.isNotNull(), an < bn).otherwise(a < b)
+    return F.when(an != bn, an < bn).otherwise(a < b)
 
 
 def near_duplicate_incidents(spark: SparkSession, root: str) -> DataFrame:
@@ -274,8 +274,7 @@ NEAR_DUPLICATE_INCIDENTS_SQL = CURRENT_CTES + """,
 cand AS (SELECT DISTINCT block, iucr, """ + EVENT_TIME_SQL.format(c="date") + """ AS event_time, id FROM current_rows)
 SELECT a.id AS id_a, b.id AS id_b, a.block, a.iucr, a.event_time FROM cand a JOIN cand b
   ON a.block = b.block AND a.iucr = b.iucr AND a.event_time = b.event_time
-WHERE a.event_time IS NOT NULL AND CASE WHEN """ + _ID_LONG_SQL.format(c="a.id") + " IS NOT NULL AND " + _ID_LONG_SQL.format(c="b.id") + \
-    " IS NOT NULL THEN " + _ID_LONG_SQL.format(c="a.id") + " < " + _ID_LONG_SQL.format(c="b.id") + " ELSE a.id < b.id END"
+WHERE a.event_time IS NOT NULL AND CASE WHEN """ + _ID_LONG_SQL.format(c="a.id") + " <> " + _ID_LONG_SQL.format(c="b.id") + " THEN " + _ID_LONG_SQL.format(c="a.id") + " < " + _ID_LONG_SQL.format(c="b.id") + " ELSE a.id < b.id END"
 
 
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:

@@ -47,7 +47,7 @@ def area_coordinate_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB statement of the same rule, with a range join on each edge's latitude span.
-_POINTS_SQL = r"""
+POINTS_SQL = r"""
 geo AS (
   SELECT row_number() OVER () AS rid, """ + r"""TRY_CAST(regexp_extract("AREA_NUMBA", '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS area_key,
     "COMMUNITY" AS community, upper(trim(the_geom)) AS g FROM area_lookup),
@@ -83,11 +83,11 @@ hits AS (SELECT p.px, p.py, e.rid, e.pidx, e.area_key, e.community,
   GROUP BY p.px, p.py, e.rid, e.pidx, e.area_key, e.community),
 located AS (SELECT px, py, min({'k': area_key, 'c': community}) AS b FROM hits WHERE on_edge OR crossings % 2 = 1 GROUP BY px, py)"""
 
-AREA_FROM_COORDINATES_SQL = "WITH " + _POINTS_SQL + """
+AREA_FROM_COORDINATES_SQL = "WITH " + POINTS_SQL + """
 SELECT DISTINCT r.feed, r.id AS "ID", r.latitude, r.longitude, l.b.k AS area_key, l.b.c AS community
 FROM readable r LEFT JOIN located l ON l.px = r.px AND l.py = r.py"""
 
-AREA_COORDINATE_MISMATCH_SQL = "WITH " + _POINTS_SQL + """,
+AREA_COORDINATE_MISMATCH_SQL = "WITH " + POINTS_SQL + """,
 stated AS (SELECT r.*, CASE WHEN regexp_full_match(r.community_area, '[+-]?[0-9]+') THEN TRY_CAST(r.community_area AS INTEGER) END AS ca
   FROM readable r)
 SELECT DISTINCT s.feed, s.id AS "ID", s.ca AS community_area, l.b.k AS coordinate_area

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.functions import incident_day_text, lenient_int, location_label, parse_us_time, strict_int
+from blotter.functions import (EVENT_TIME_FORMAT, ISO_TIME_FORMAT, incident_day_text, lenient_int, location_label,
+                               parse_event_time, parse_us_time, strict_int)
 
 DATES = [
     ("03/05/2019 01:07:09 PM", "2019-3-5"), ("3/5/2019 1:07:09 PM", "2019-3-5"), ("3/5/2019 1:07:09 pm", "2019-3-5"),
@@ -36,6 +37,23 @@ def test_dates(spark, ansi):
     assert hours["12/31/2019 12:00:00 AM"] == 0 and hours["12/31/2019 12:00:00 PM"] == 12
 
 
+ISO_TIMES = [("2023-07-14T22:05:00", "2023-07-14 22:05:00"), ("2023-07-14T22:05:00.000", "2023-07-14 22:05:00"),
+             ("2023-07-14T22:05:00.5", "2023-07-14 22:05:00.5"), ("2023-07-14T22:05:00.123456", "2023-07-14 22:05:00.123456"),
+             ("2024-02-29T00:00:00", "2024-02-29 00:00:00"), ("2023-02-29T00:00:00", None), ("2023-07-14T24:00:00", None),
+             ("2023-07-14T22:05:00.1234567", None), ("2023-07-14T22:05:00.", None), ("2023-07-14T22:05:00Z", None),
+             ("2023-07-14 22:05:00", None), (" 2023-07-14T22:05:00", None), ("2023-7-14T22:05:00", None),
+             ("2023-07-14T22:05", None), ("2023-07-14T22:05:00\n", None), ("", None), (None, None),
+             ("03/05/2019 01:07:09 PM", "2019-03-05 13:07:09")]
+
+
+def test_times_in_either_format(spark, ansi):
+    df = spark.createDataFrame(ISO_TIMES, "d string, want string").withColumn("want", F.expr("cast(want as timestamp_ntz)"))
+    both = parse_event_time("d", (EVENT_TIME_FORMAT, ISO_TIME_FORMAT))
+    rows = df.select("d", "want", both.alias("got"), parse_event_time("d").alias("us")).collect()
+    assert [(r.d, r.got) for r in rows] == [(r.d, r.want) for r in rows]
+    assert [r.d for r in rows if r.us is not None] == ["03/05/2019 01:07:09 PM"]
+
+
 def test_incident_key_is_strict(spark, ansi):
     df = spark.createDataFrame(INCIDENT_KEYS, "t string, want int")
     assert all(r.got == r.want for r in df.select("want", strict_int("t").alias("got")).collect())
@@ -65,3 +83,14 @@ def test_csv_scan_dialect(spark, scratch):
     got = read_csv(spark, f"{scratch}/x.csv", "k string, n int, s string", multiLine=True).collect()
     assert [tuple(r) for r in got] == [("b", None, "y"), ("c", 3, None), ("d", 4, "z"), ("e", 5, "p,q"),
                                        ("f", 6, 'say "hi", ok'), ("g", 7, "a\nb")]
+
+
+def test_every_pair_of_different_ids_has_an_order(spark):
+    from blotter.plans.downloads import id_less
+
+    ids = ["7", "07", "10", "9", "x", "+7", "99999999999999999999"]
+    pairs = [(a, b) for a in ids for b in ids if a != b]
+    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", id_less("a", "b").alias("less")).collect()
+    less = {(r.a, r.b): r.less for r in rows}
+    assert all(less[a, b] != less[b, a] for a, b in pairs)
+    assert less["9", "10"] and less["07", "7"] and less["10", "x"]

@@ -72,6 +72,8 @@ EXACT = [
     ("steps", "compact_output", "COMPACT_OUTPUT_SQL"),
     ("profile", "download_column_profile", "DOWNLOAD_COLUMN_PROFILE_SQL"),
     ("forecast", "area_weekly_forecast", "AREA_WEEKLY_FORECAST_SQL"),
+    ("clean", "clean_incident_table", "CLEAN_INCIDENT_TABLE_SQL"),
+    ("clean", "near_repeat_incidents", "NEAR_REPEAT_INCIDENTS_SQL"),
     ("ledger", "merge_current_incidents", "MERGE_CURRENT_INCIDENTS_SQL"),
     ("ledger", "incident_history_scd2", "INCIDENT_HISTORY_SCD2_SQL"),
 ]
