@@ -5,10 +5,12 @@ prefixes are telling if toxic documents hold them far more often than chance
 allows.  Documents that none of these explains may add weaker ones.  Telling
 words in toxic documents are the positive examples, all others the negative ones.
 
-The field is trained on the driver over a bounded sample (``SAMPLE`` documents
-of each label, none above ``LONGEST`` characters).  Scoring runs forward and
-backward over every line of every text, many lines at a time; a document's
-score comes from the expected number of toxic words in it.
+Learning takes ``SAMPLE`` documents of each label, of any length.  Their texts stay
+in Spark, which counts words and prefixes in whole texts.  The driver gets
+``EXCERPT`` words of each at most, from lines with telling words first, and trains
+the field on them.  Scoring runs forward and backward over every line of every text,
+many lines at a time; a document's score comes from the expected number of toxic
+words in it.
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.store import documents
+from blotter.llm.store import documents, written
 from blotter.llm.words import PUNCTUATION, Words, find_words, mixed, pieces
 
-SAMPLE, LONGEST = 1000, 20_000
+SAMPLE, EXCERPT = 1000, 600
 THRESHOLD = 0.3
 PREFIXES = (3, 4, 5, 6, 7, 8)
 SLOTS = 1 << 20
@@ -125,63 +127,136 @@ def _summary(likely: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(sizes)), np.log(expected + 0.01), np.log1p(sizes) / 10])
 
 
-def word_labels(slots: list[np.ndarray], offsets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which words are toxic, from the labels of whole documents."""
-    rows = np.repeat(np.arange(len(toxic)), np.diff(offsets))
-    pairs = np.unique(np.concatenate([np.unique(rows * SLOTS + s) for s in slots]))
-    rows_of, slot_of = pairs // SLOTS, pairs % SLOTS
-    rows_of, slot_of = rows_of[slot_of > 0], slot_of[slot_of > 0]
-    bad = toxic[rows_of]
-    clean = np.bincount(slot_of[~bad], minlength=SLOTS)
-    rows_of, slot_of = rows_of[bad], slot_of[bad]
-    share = max(1, (~toxic).sum()) / max(1, toxic.sum())
-    found = np.bincount(slot_of, minlength=SLOTS)
-    both = np.maximum(found + clean, 1)
+def telling_slots(bad: np.ndarray, clean: np.ndarray, share: float, pairs: np.ndarray) -> np.ndarray:
+    """Which features tell of toxic documents, from the number of toxic and clean ones that hold each.
+
+    ``share`` is the number of clean documents for each toxic one.  ``pairs`` are (document, feature) of the toxic
+    ones: documents that no telling feature explains add the feature that explains most of them, time and again.
+    """
+    both = np.maximum(bad + clean, 1)
     with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = (found * np.log(found / both * (1 + share))
+        surprise = (np.where(bad > 0, bad * np.log(bad / both * (1 + share)), 0)
                     + np.where(clean > 0, clean * np.log(clean / both * (1 + share) / share), 0))
-    telling = (surprise >= SURPRISE) & (found * share >= 8 * clean)
-    open_rows = toxic.copy()
-    open_rows[rows_of[telling[slot_of]]] = False
-    while True:
-        left = open_rows[rows_of]
-        rows_of, slot_of = rows_of[left], slot_of[left]
-        found = np.bincount(slot_of, minlength=SLOTS)
+    telling = (surprise >= SURPRISE) & (bad * share >= 8 * clean)
+    left = pairs[~np.isin(pairs[:, 0], pairs[telling[pairs[:, 1]], 0])]
+    while len(left):
+        found = np.bincount(left[:, 1], minlength=len(bad))
         worth = np.where(found * share >= 8 * (clean + 0.5), found - 2.0 * clean / share, 0)
         best = int(worth.argmax())
         if worth[best] < 6:
             break
         telling[best] = True
-        open_rows[rows_of[slot_of == best]] = False
-    return np.logical_or.reduce([telling[s] for s in slots]) & toxic[rows]
-
-
-def _apart(texts: list[str]) -> list[int]:
-    """Texts without most near-copies of earlier ones, which would make a passage look like a telling word."""
-    words = find_words(pa.array(texts, pa.large_string()), fold=True)
-    runs, at = words.runs(5)
-    cuts, seen, kept = np.searchsorted(at, words.offsets), set(), []
-    for row in range(len(texts)):
-        own = runs[cuts[row] : cuts[row + 1]]
-        least = {(k, int((own * m).min())) for k, m in enumerate(_MINIMA)} if len(own) else set()
-        if not least & seen:
-            kept.append(row)
-        seen |= least
+        left = left[~np.isin(left[:, 0], left[left[:, 1] == best, 0])]
+    return telling
+
+
+def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Three least hashes of the five-word runs of each text, or of its words if it has fewer."""
+    for batch in pieces(batches):
+        words = find_words(batch.column("text"), fold=True)
+        runs, at = words.runs(5)
+        cuts, least = np.searchsorted(at, words.offsets), []
+        for row in range(batch.num_rows):
+            own = runs[cuts[row] : cuts[row + 1]]
+            own = own if len(own) else words.hashes[words.offsets[row] : words.offsets[row + 1]]
+            least.append([int((own * m).min().view(np.int64)) for m in _MINIMA] if len(own) else [])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(least, pa.list_(pa.int64()))], ["doc_id", "least"])
+
+
+def apart(rows: list[tuple]) -> list[int]:
+    """Ids of (id, fingerprint) rows without those that share a hash with an earlier one: most near-copies.
+
+    Copies of a passage would make it look like a telling one.  Texts without words have no fingerprint and go too.
+    """
+    seen, kept = set(), []
+    for doc, least in sorted(rows):
+        own = set(enumerate(least))
+        if own and not own & seen:
+            kept.append(doc)
+        seen |= own
     return kept
 
 
-def train(texts: list[str], toxic: np.ndarray, share: float) -> Model:
-    """A model of labelled texts; ``share`` is the part of documents that is toxic outside the sample."""
+def _own_slots(words: Words) -> np.ndarray:
+    """(row, slot) of every feature that a row has, once each."""
+    rows = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
+    pairs = np.unique(np.concatenate([np.unique(rows * SLOTS + s) for s in _slots(words)]))
+    pairs = pairs[pairs % SLOTS > 0]
+    return np.column_stack([pairs // SLOTS, pairs % SLOTS])
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros((2, SLOTS), np.int32)
+    for batch in pieces(batches):
+        own = _own_slots(_words(batch.column("text")))
+        toxic = batch.column("toxic").to_numpy()[own[:, 0]]
+        for label in (0, 1):
+            counts[label] += np.bincount(own[toxic == label, 1], minlength=SLOTS).astype(np.int32)
+    used = np.flatnonzero(counts.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used].astype(np.int64)) for c in counts)],
+                                     ["slot", "clean", "bad"])
+
+
+def find_telling(texts: DataFrame) -> np.ndarray:
+    """The telling features of labelled texts (doc_id, text, toxic), as marks over all slots.
+
+    Only features of four toxic documents or more reach the driver, and which of the toxic documents hold them.
+    """
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    share = sizes.get(0, 0) / max(1, sizes.get(1, 0))
+    counts = (texts.mapInArrow(_count_slots, "slot long, clean long, bad long")
+              .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad"))
+              .filter((F.col("bad") >= 4) & (F.col("bad") * share >= 8 * F.col("clean"))).collect())
+    found = np.array(sorted(tuple(r) for r in counts), np.int64).reshape(-1, 3)
+    slots = found[:, 0]
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            own = _own_slots(_words(batch.column("text")))
+            own = own[np.isin(own[:, 1], slots)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(own[:, 0])),
+                                              pa.array(np.searchsorted(slots, own[:, 1]))], ["doc_id", "feature"])
+
+    pairs = texts.filter("toxic = 1").mapInArrow(hold, "doc_id long, feature long").toArrow()
+    pairs = np.column_stack([pairs.column(k).to_numpy() for k in range(2)]).astype(np.int64)
+    telling = np.zeros(SLOTS, bool)
+    telling[slots[telling_slots(found[:, 2], found[:, 1], share, pairs)]] = True
+    return telling
+
+
+def excerpts(texts: DataFrame, telling: np.ndarray) -> list[tuple[str, int]]:
+    """(excerpt, toxic): lines of each text up to ``EXCERPT`` words, those of telling words first, then spread ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            words = _words(batch.column("text"))
+            marks = np.append(0, np.cumsum(np.logical_or.reduce([telling[s] for s in _slots(words)])))
+            starts, sizes = _chains(words)
+            rows = np.searchsorted(words.offsets, starts, "right") - 1
+            spread = mixed(starts.astype(np.uint64))
+            order = np.lexsort((spread, marks[starts + sizes] == marks[starts], rows))
+            before = np.cumsum(sizes[order]) - sizes[order]
+            own = before - words.offsets[rows[order]]
+            taken = np.sort(order[own < EXCERPT])
+            room = np.minimum(sizes[taken], EXCERPT)
+            data = words.data.tobytes()
+            lines = [[] for _ in range(batch.num_rows)]
+            for row, start, size in zip(rows[taken], starts[taken], room):
+                lines[row].append(data[words.starts[start] : words.ends[start + size - 1]])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([b"\n".join(own) for own in lines], pa.binary())
+                                              .cast(pa.string()), batch.column("toxic")], ["doc_id", "text", "toxic"])
+
+    return [tuple(r[1:]) for r in sorted(texts.mapInArrow(run, "doc_id long, text string, toxic long").collect())]
+
+
+def train(texts: list[str], toxic: np.ndarray, telling: np.ndarray) -> Model:
+    """The field's weights, from texts whose telling words are toxic ones if the text is."""
     model = Model()
-    if not toxic.any() or toxic.all():
-        model.curve[0] = 8.0 if len(toxic) and toxic.all() else -8.0
-        return model
-    kept = _apart(texts)
-    texts, toxic = [texts[i] for i in kept], toxic[kept]
     words = _words(pa.array(texts, pa.large_string()))
     slots, (starts, sizes) = _slots(words), _chains(words)
     words.prefixes.clear()
-    steps, truth = _steps(starts, sizes), word_labels(slots, words.offsets, toxic).astype(float)
+    rows = np.repeat(toxic, np.diff(words.offsets))
+    steps, truth = _steps(starts, sizes), (np.logical_or.reduce([telling[s] for s in slots]) & rows).astype(float)
     target = np.zeros((2, 2))
     for k in range(1, len(steps)):
         a, b = truth[steps[k - 1][: len(steps[k])]], truth[steps[k]]
@@ -200,8 +275,12 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> Model:
         weights[0] = 0
         model.moves = np.clip(model.moves + 0.5 * (target - moved) / (target.sum(axis=1, keepdims=True) + 10), -5, 5)
     model.weights = weights.astype(np.float32)
-    likely, _ = marginals(model.words(slots), model.moves, steps)
-    x, y = _summary(likely, words.offsets), toxic.astype(float)
+    return model
+
+
+def fit_curve(x: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """The logistic curve over summaries of whole documents; ``share`` is the part that is toxic outside the sample."""
+    y = toxic.astype(float)
     weight = np.where(toxic, share / y.mean(), (1 - share) / (1 - y.mean()))
     curve = np.zeros(3)
     for _ in range(30):
@@ -209,8 +288,7 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> Model:
         slope = x.T @ (weight * (y - p)) - 0.01 * curve
         bend = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(3)
         curve += np.clip(np.linalg.solve(bend, slope), -4, 4)
-    model.curve = curve
-    return model
+    return curve
 
 
 def in_training(doc_id: str = "doc_id") -> F.Column:
@@ -219,17 +297,39 @@ def in_training(doc_id: str = "doc_id") -> F.Column:
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
-    """Train on at most ``sample`` documents of each label, taken in the order of a hash of their ids."""
-    known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+    """Learn from at most ``sample`` documents of each label, taken in the order of a hash of their ids."""
+    known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("long").alias("toxic"))
              .filter("doc_id is not null and toxic in (0, 1)").filter(in_training()))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    model = Model()
+    if len(sizes) < 2:
+        model.curve[0] = 8.0 if 1 in sizes else -8.0
+        return model
     drawn = [known.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
              for value in (0, 1)]
-    rows = (documents(docs, "doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
-            .filter(F.length("text") <= LONGEST).select("doc_id", "text", "toxic").collect())
-    texts = {r["text"]: r["toxic"] for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"]))}
-    share = sizes.get(1, 0) / max(1, sum(sizes.values()))
-    return train(list(texts), np.array(list(texts.values()), bool), share)
+    texts = written(documents(docs, "doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
+                    .select(F.col("doc_id").cast("long").alias("doc_id"), "text", "toxic").dropDuplicates(["doc_id"]), "labelled")
+    kept = apart([tuple(r) for r in texts.select("doc_id", "text")
+                  .mapInArrow(_fingerprints, "doc_id long, least array<long>").collect()])
+    texts = texts.filter(F.col("doc_id").isin(kept))
+    lines = excerpts(texts, telling := find_telling(texts))
+    toxic = np.array([label for _, label in lines], bool)
+    if not toxic.any() or toxic.all():
+        return model
+    model = train([text for text, _ in lines], toxic, telling)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            words = _words(batch.column("text"))
+            likely, _ = marginals(model.words(_slots(words)), model.moves, _steps(*_chains(words)))
+            found = _summary(likely, words.offsets)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), *(pa.array(c.copy()) for c in found.T)],
+                                             ["doc_id", "toxic", "one", "expected", "size"])
+
+    rows = np.array(sorted(tuple(r) for r in texts.mapInArrow(
+        summarise, "doc_id long, toxic long, one double, expected double, size double").collect()))
+    model.curve = fit_curve(rows[:, 2:], rows[:, 1] > 0, sizes[1] / sum(sizes.values()))
+    return model
 
 
 SCORED = "doc_id long, score double, spans array<struct<start: long, end: long>>"

@@ -198,6 +198,24 @@ def test_toxic_words_are_learnt_from_document_labels(spark):
     assert {s < toxicity.THRESHOLD for (s,) in by_id(toxicity.score(table, none), "score").values()} == {True}
 
 
+def test_toxic_words_are_found_in_long_documents(spark):
+    draw = Random(3)
+    words = [a + b + c for a in "ka lo mi ru te sa ne".split() for b in "na po ri du xe vo li".split() for c in ["", "s", "t"]]
+    rows = []
+    for i in range(160):
+        own, toxic = draw.choices(words, k=4500), i % 3 == 0
+        for _ in range(3 * toxic):
+            own[draw.randrange(len(own))] = draw.choice(["grobian", "lumpazi"])
+        text = " ".join(w + "\n" * (k % 40 == 39) for k, w in enumerate(own))
+        rows.append((i, text if i % 2 else text.replace("\n", " "), int(toxic)))
+    assert min(len(text) for _, text, _ in rows) > 20_000
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(8)
+    held_out = {r[0] for r in table.filter(~toxicity.in_training()).select("doc_id").collect()}
+    scores = by_id(toxicity.score(table.select("doc_id", "text"), toxicity.learn(table.drop("toxic"), table)), "score")
+    right = [(scores[i][0] >= toxicity.THRESHOLD) == bool(toxic) for i, _, toxic in rows if i in held_out]
+    assert len(right) > 30 and np.mean(right) > 0.95
+
+
 def test_license_notices_are_found_with_changed_words(spark):
     notice = "Licensed under the Apache License, Version 2.0"
     rows = [(1, f"é {notice}."), (2, "LICENSED under the Apache License -- new release 2.0"), (3, None), (4, "under the sun")]
