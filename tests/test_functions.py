@@ -90,7 +90,7 @@ def test_every_pair_of_different_ids_has_an_order(spark):
 
     ids = ["7", "07", "10", "9", "x", "+7", "99999999999999999999"]
     pairs = [(a, b) for a in ids for b in ids if a != b]
-    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", id_less("a", "b").alias("less")).collect()
+    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", id_less(F.col("a"), F.col("b")).alias("less")).collect()
     less = {(r.a, r.b): r.less for r in rows}
     assert all(less[a, b] != less[b, a] for a, b in pairs)
     assert less["9", "10"] and less["07", "7"] and less["10", "x"]
