@@ -270,6 +270,53 @@ def test_main_text_does_not_hang_on_article_tags(spark):
     assert found[1000] == "Main text 7"
 
 
+def texts_of(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r["page_id"]: r["text"] for r in site_style_tree.main_text(pages).collect()}
+
+
+def test_menus_that_vary_a_little_go_without_telling_names(spark):
+    draw = Random(12)
+    words = [a + b for a in "ka lo mi ru te sa ne".split() for b in "na po ri du xe vo li".split()]
+    rows, expected = [], {}
+    for i in range(60):
+        title, body = " ".join(draw.choices(words, k=4)), " ".join(draw.choices(words, k=80))
+        menu = "".join(f"<li><a href='/{name}'>{name}</a></li>" for name in ("Home", "World", "Sport", "Money", words[i % 49]))
+        rows.append((i, f"http://news.example/{i}",
+                     f"<div class=x1><ul>{menu}</ul></div><div class=x2><h1>{title}</h1><div>{body}</div></div>"
+                     f"<div class=x3><p>Copyright Example News Ltd, all rights reserved, served in {i} ms</p></div>"))
+        expected[i] = f"{title} {body}"
+    assert texts_of(spark, rows) == expected
+
+
+def test_only_whole_class_names_count_and_articles_stay_whole(spark):
+    pages = ["<div id=content class=no-sidebar><article><p>Text {0}</p></article></div>",
+             "<article><header class=entry-header><h1>Title {0}</h1></header><p>Text {0}</p></article>",
+             "<article><p>Text {0}</p><section class=related-work><p>Others {0}</p></section><math><mi>x{0}</mi></math></article>",
+             "<div class=widget><article><p>Text {0}</p></article></div><div class=comments><p>Mine {0}</p></div>",
+             "<article><p>Text {0}</p></article><div class=site-footer>Call {0}</div><div class='related-posts'>More {0}</div>",
+             "<p>Text {0} <a href=/x>and <div>block</a> end {0}</div>"]
+    rows = [(100 * k + i, f"http://{k}.example/{i}", page.format(i)) for k, page in enumerate(pages) for i in range(20)]
+    found = texts_of(spark, rows)
+    assert [found[100 * k + 5] for k in range(6)] == ["Text 5", "Title 5 Text 5", "Text 5 Others 5 x5", "Text 5", "Text 5",
+                                                    "Text 5 and block end 5"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a>", "<a></b>", "<div><b>", "<!x", "<p><a>", "<a x='", '<a "', "<script>", "</p", "<li>x"])
+def test_broken_markup_takes_linear_time(part):
+    import time
+
+    start = time.monotonic()
+    page = site_style_tree.parse(part * (1_000_000 // len(part)))
+    site_style_tree.holds(page)
+    site_style_tree.extract(page, set())
+    assert time.monotonic() - start < 20
+
+
+def test_no_pages_have_no_text(spark):
+    assert texts_of(spark, []) == {}
+
+
 def test_neighbours_match_all_products(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(700, 16)).round(3)
