@@ -36,10 +36,17 @@ BEHIND, AFTER = re.compile(r"[=/](?![=/])"), "=/."
 BASE = ("assign", "access", "hex")
 #: Confidence of the test that two states differ.
 ALPHA = 0.01
+#: How much less likely than the least likely example, as the log of a character's probability, a credential may be.
+SLACK = 0.5
 
 #: Published formats of credentials: fixed start, then how many characters of which alphabet.
 FORMATS = {
     "github": ("ghp_", 36, string.ascii_letters + string.digits),
+    "github_oauth": ("gho_", 36, string.ascii_letters + string.digits),
+    "github_server": ("ghs_", 36, string.ascii_letters + string.digits),
+    "github_grained": ("github_pat_", 82, string.ascii_letters + string.digits + "_"),
+    "gitlab": ("glpat-", 20, string.ascii_letters + string.digits + "-_"),
+    "npm": ("npm_", 36, string.ascii_letters + string.digits),
     "google": ("AIza", 35, string.ascii_letters + string.digits + "-_"),
     "payment": ("sk_live_", 24, string.ascii_letters + string.digits),
     "chat": ("xoxb-", 48, string.ascii_letters + string.digits + "-"),
@@ -47,7 +54,7 @@ FORMATS = {
 }
 
 
-def labelled_credentials(number: int = 300) -> dict[str, list[str]]:
+def labelled_credentials(number: int = 600) -> dict[str, list[str]]:
     """Made-up credentials of each published format, the same in every run."""
     draw = Random(7)
     return {name: [start + "".join(draw.choices(letters, k=size)) for _ in range(number)]
@@ -76,7 +83,8 @@ class Automaton:
         self.states = [{c: (t, math.log(self._counts[s][c] / self._visits[s])) for c, t in edges.items()}
                        for s, edges in enumerate(self._next)]
         scores = sorted(self.score(text) for text in examples)
-        self.least = scores[len(scores) // 100] - 0.1 if scores else 0.0
+        # A new credential may be less likely than all examples; what starts alike but isn't one is far less likely.
+        self.least = scores[0] - SLACK if scores else 0.0
         self.shortest = min(map(len, examples), default=0)
 
     def _alike(self, a: int, b: int) -> bool:
@@ -112,11 +120,12 @@ class Automaton:
     def _merge_all(self) -> None:
         kept = [0]
         while True:
-            edge = next(((s, c, t) for s in kept for c, t in self._next[s].items() if t not in kept), None)
+            # States that many examples passed come first.  One seen rarely is like any other, and joins the latest.
+            edge = max(((self._visits[t], s, c, t) for s in kept for c, t in self._next[s].items() if t not in kept), default=None)
             if edge is None:
                 break
-            state, char, target = edge
-            match = next((k for k in kept if self._alike(k, target)), None)
+            _, state, char, target = edge
+            match = next((k for k in reversed(kept) if self._alike(k, target)), None)
             if match is None:
                 kept.append(target)
             else:

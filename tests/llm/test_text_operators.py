@@ -179,6 +179,19 @@ def test_secrets_in_assignments_urls_and_paths():
     assert secrets.find_secrets("https://example.org/some/longer/path/without/any=credential/at/all", automata) == []
 
 
+def test_nearly_all_new_credentials_of_known_formats_are_found():
+    # All credentials are made up for this test, from another seed than those learnt from.
+    automata, draw = secrets._published(), Random(99)
+    for kind, (start, size, letters) in secrets.FORMATS.items():
+        fresh = [start + "".join(draw.choices(letters, k=size)) for _ in range(500)]
+        found = [any(k == kind and text[a:b].startswith(start) and b - a >= 0.9 * len(text) for k, a, b in spans)
+                 or any(k in secrets.BASE for k, _, _ in spans)
+                 for text, spans in ((text, secrets.find_secrets(text, automata)) for text in fresh)]
+        assert np.mean(found) >= 0.99, (kind, np.mean(found))
+    for text in ("ghp_", "npm_install_the_package_again", "glpat-", "github_pat_", "eyJ", "sk_live_", "gho_st_stories_for_all_people"):
+        assert secrets.find_secrets(f"see {text} here", automata) == [], text
+
+
 def test_toxic_words_are_learnt_from_document_labels(spark):
     draw = Random(2)
     words = [a + b for a in "ka lo mi ru te sa ne".split() for b in "na po ri du xe vo li".split()]
