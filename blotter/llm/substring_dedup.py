@@ -140,8 +140,9 @@ def _cut(batches: Iterator[pa.RecordBatch], texts: bool) -> Iterator[pa.RecordBa
             kept = words
             if spans:
                 depth = np.zeros(len(words) + 1, np.int64)
-                np.add.at(depth, [s["start"] for s in spans], 1)
-                np.add.at(depth, [s["start"] + s["size"] + WINDOW - 1 for s in spans], -1)
+                # Rows with the same id share their spans, which may lie behind the end of a shorter text.
+                np.add.at(depth, [min(s["start"], len(words)) for s in spans], 1)
+                np.add.at(depth, [min(s["start"] + s["size"] + WINDOW - 1, len(words)) for s in spans], -1)
                 kept = list(compress(words, np.cumsum(depth)[:-1] == 0))
             joined = b" ".join(kept)
             rows.append((doc, len(words), len(words) - len(kept), hashlib.sha256(joined).hexdigest(),

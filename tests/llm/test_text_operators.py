@@ -94,6 +94,13 @@ def test_repeated_runs_of_words_are_cut(docs):
     assert sum(e[1] for e in expected.values()) > 500
 
 
+def test_an_id_with_texts_of_different_length(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, "x " * 5 + " ".join(words)), (2, "short one"), (2, None)]
+    found = substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in found) == [(1, 60, 0), (2, 0, 0), (2, 2, 0), (2, 65, 60)]
+
+
 def test_statistics_match_a_plain_count(docs):
     expected = {}
     for doc, text in read(docs):
