@@ -24,11 +24,11 @@ from blotter.llm.store import documents, written
 from blotter.llm.words import find_words, mixed, pieces
 
 #: Suffixes of one group; about 100 bytes of memory each while its tree is built.
-BUDGET = 1 << 20
+BUDGET = 1 << 19
 #: Hash slots in which two-word prefixes are counted; their counts are all that reaches the driver.
 SLOTS = 1 << 17
 #: Bytes of text sorted together before suffixes leave a task.
-CHUNK = 1 << 23
+CHUNK = 1 << 22
 LEAST, TOP, INSIDE_PERCENT = 10, 2000, 50
 #: Parts in which each language is ranked before its best phrases meet in one task.
 RANKED_IN = 64
@@ -52,7 +52,7 @@ def _word_keys(batch: pa.RecordBatch) -> tuple:
 def _suffixes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first three words of each suffix of a piece that has two or more; ``_END`` stands for a missing third."""
     words, keys = _word_keys(batch)
-    piece = np.cumsum(_BREAKS[words.data], dtype=np.int64)[words.starts]
+    piece = np.cumsum(_BREAKS[words.data], dtype=np.int32)[words.starts]
     joined = np.zeros(len(keys) + 1, bool)  # with the next word
     joined[: max(len(keys) - 1, 0)] = piece[1:] == piece[:-1]
     joined[words.offsets[1:] - 1] = False
