@@ -33,6 +33,16 @@ def current_attempts(runs: DataFrame) -> DataFrame:
             .drop("_rank"))
 
 
+def attempts_in_force(runs: DataFrame) -> DataFrame:
+    """Attempts that were a feed's current download at the end of their run day, with ``replaced_on``.
+
+    That is the run day of the attempt that took their place; it is null for the current download.
+    """
+    last = Window.partitionBy("feed", "run_day").orderBy(F.desc("attempt"), F.desc("run_id"))
+    kept = success_attempts(runs).withColumn("_rank", F.row_number().over(last)).filter("_rank = 1").drop("_rank")
+    return kept.withColumn("replaced_on", F.lead("run_day").over(Window.partitionBy("feed").orderBy("run_day")))
+
+
 def rows_of(feed_rows: DataFrame, attempts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows delivered by the given attempts, optionally tagged with attempt columns.
 

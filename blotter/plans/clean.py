@@ -89,6 +89,13 @@ def clean_incident_table(spark: SparkSession, root: str) -> DataFrame:
         "longitude", "area_key", "area_source", "community")
 
 
+def in_city() -> Column:
+    """Whether both coordinate texts of ``typed_incidents`` are readable and inside the city's box."""
+    edge = lambda side: F.lit(CITY_BOX[side]).cast("decimal(38,18)")
+    return (exact_decimal("lat_text", 38, 18).between(edge("lat_min"), edge("lat_max"))
+            & exact_decimal("lon_text", 38, 18).between(edge("lon_min"), edge("lon_max")))
+
+
 def near_repeats(events: DataFrame, feet: int = NEAR_FEET, hours: int = NEAR_HOURS) -> DataFrame:
     """For each event that follows others of its type close by: how many, and when the latest of them was.
 
@@ -119,10 +126,7 @@ def near_repeat_incidents(spark: SparkSession, root: str) -> DataFrame:
     """
     rows = latest_rows(current_download_rows(spark, root, keep=("run_day", "attempt")))
     feet = lambda c: F.when(F.col(c).rlike(r"^[+-]?[0-9]+\z"), F.col(c).try_cast("bigint"))
-    edge = lambda side: F.lit(CITY_BOX[side]).cast("decimal(38,18)")
-    inside = (exact_decimal("lat_text", 38, 18).between(edge("lat_min"), edge("lat_max"))
-              & exact_decimal("lon_text", 38, 18).between(edge("lon_min"), edge("lon_max")))
-    events = (typed_incidents(rows).filter(inside)
+    events = (typed_incidents(rows).filter(in_city())
               .select("ID", "primary_type", "occurred_at", feet("x_coordinate").alias("x"), feet("y_coordinate").alias("y"))
               .dropna())
     return near_repeats(events)
@@ -134,29 +138,29 @@ _NUMBER_SQL = r"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\.[0-9]+)?') THEN
 _FLAG_SQL = "CASE lower(trim({c})) WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
-def _time_sql(c: str) -> str:
+def time_sql(c: str) -> str:
     return f"coalesce({EVENT_TIME_SQL.format(c=f'trim({c})')}, {_ISO_SQL.format(c=f'trim({c})')})"
 
 
-_CHOSEN_SQL = """
+CHOSEN_SQL = """
 chosen AS (SELECT * FROM (SELECT i.*, row_number() OVER (PARTITION BY id ORDER BY run_day DESC, attempt DESC, i.feed DESC,
   """ + EVENT_TIME_SQL.format(c="updated_on") + " DESC NULLS LAST, " + ", ".join(f"{c} DESC NULLS LAST" for c in RAW_INCIDENT_COLUMNS) + """) AS rk
   FROM incident_feed i JOIN current_runs c ON c.run_id = i.run_id) t WHERE rk = 1)"""
 
-CLEAN_INCIDENT_TABLE_SQL = "WITH " + POINTS_SQL + "," + CURRENT_RUNS_SQL + "," + _CHOSEN_SQL + """,
+CLEAN_INCIDENT_TABLE_SQL = "WITH " + POINTS_SQL + "," + CURRENT_RUNS_SQL + "," + CHOSEN_SQL + """,
 names AS (SELECT """ + LENIENT_KEY_SQL.format(c='"AREA_NUMBA"') + """ AS k, min(trim("COMMUNITY")) AS community FROM area_lookup GROUP BY 1),
 keyed AS (SELECT c.*, n.k AS stated, l.b.k AS found FROM chosen c
   LEFT JOIN names n ON n.k = """ + LENIENT_KEY_SQL.format(c="c.community_area") + """
   LEFT JOIN located l ON regexp_full_match(c.latitude, '[+-]?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(c.longitude, '[+-]?[0-9]+(\\.[0-9]+)?')
     AND l.py = TRY_CAST(c.latitude AS DECIMAL(18,14)) AND l.px = TRY_CAST(c.longitude AS DECIMAL(18,14)))
-SELECT id AS "ID", case_number, iucr, """ + _time_sql("date") + " AS occurred_at, " + _time_sql("updated_on") + " AS updated_at, " + \
+SELECT id AS "ID", case_number, iucr, """ + time_sql("date") + " AS occurred_at, " + time_sql("updated_on") + " AS updated_at, " + \
     _FLAG_SQL.format(c="arrest") + " AS arrest, " + _FLAG_SQL.format(c="domestic") + """ AS domestic,
   upper(trim(primary_type)) AS primary_type, """ + _NUMBER_SQL.format(c="latitude") + " AS latitude, " + _NUMBER_SQL.format(c="longitude") + """ AS longitude,
   coalesce(stated, found) AS area_key, CASE WHEN stated IS NOT NULL THEN 'stated' WHEN found IS NOT NULL THEN 'coordinates' END AS area_source,
   n.community FROM keyed LEFT JOIN names n ON n.k = coalesce(stated, found)"""
 
-NEAR_REPEAT_INCIDENTS_SQL = "WITH " + CURRENT_RUNS_SQL + "," + _CHOSEN_SQL + """,
-events AS (SELECT id, upper(trim(primary_type)) AS kind, """ + _time_sql("date") + """ AS at,
+NEAR_REPEAT_INCIDENTS_SQL = "WITH " + CURRENT_RUNS_SQL + "," + CHOSEN_SQL + """,
+events AS (SELECT id, upper(trim(primary_type)) AS kind, """ + time_sql("date") + """ AS at,
   CASE WHEN regexp_full_match(x_coordinate, '[+-]?[0-9]+') THEN TRY_CAST(x_coordinate AS BIGINT) END AS x,
   CASE WHEN regexp_full_match(y_coordinate, '[+-]?[0-9]+') THEN TRY_CAST(y_coordinate AS BIGINT) END AS y
   FROM chosen WHERE regexp_full_match(latitude, '[+-]?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(longitude, '[+-]?[0-9]+(\\.[0-9]+)?')

@@ -11,6 +11,7 @@ from blotter.session import fresh_dir
 from blotter.sinks.tables import write_table
 from blotter.sources import tables
 from blotter.sources.landed import (
+    bind_named_fields,
     default_incident_rows,
     field_count,
     header_names,
@@ -96,6 +97,19 @@ def incident_table_from_csv(spark: SparkSession, root: str) -> DataFrame:
                                     header_report=fresh_dir(spark, "header-report"))
 
 
+def load_files_by_header(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Landed files loaded by the names in their own headers, whatever the order or spelling of the columns.
+
+    All records are written once, to ``<out>/records``, parted by the reason for which they are set aside
+    (``problem``).  Those without one are returned.
+    """
+    out = out or fresh_dir(spark, "loaded-by-header")
+    bound = bind_named_fields(tables.feed_text(spark, root))
+    write_table(bound.withColumn("problem", F.coalesce("problem", F.lit("none"))), f"{out}/records", partition_by=["problem"])
+    stored = spark.read.schema(bound.schema).parquet(f"{out}/records")
+    return stored.filter("problem = 'none'").drop("problem", "text")
+
+
 # DuckDB statements of the same readings, used as test oracles.
 _RECORDS_SQL = r"""
 lines AS (
@@ -145,3 +159,14 @@ SELECT file_id, line_no, run_id, feed, """ + ", ".join(
 
 INCIDENT_TABLE_FROM_CSV_SQL = "WITH " + _RECORDS_SQL + "," + _FIELDS_SQL + "," + AREAS_SQL + "," + \
     kept_and_published_sql("text_rows") + "\nSELECT * FROM published"
+
+LOAD_FILES_BY_HEADER_SQL = "WITH " + _RECORDS_SQL + """,
+split AS (SELECT file_id, line_no, list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1), lambda f:
+  CASE WHEN f = '' OR f = '""' THEN NULL WHEN f LIKE '"%' THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END) AS f
+  FROM records),
+heads AS (SELECT file_id, len(f) AS width, list_transform(f, lambda n: lower(regexp_replace(n, '[^A-Za-z0-9]', '', 'g'))) AS names
+  FROM split WHERE line_no = 1)
+SELECT s.file_id, s.line_no, """ + ", ".join(
+    f"f[list_position(names, '{c.replace('_', '')}')] AS {c}" for c in RAW_INCIDENT_COLUMNS) + """
+FROM split s JOIN heads h ON h.file_id = s.file_id
+WHERE s.line_no <> 1 AND len(f) = width AND list_position(names, 'id') > 0"""

@@ -28,6 +28,9 @@ STRICT_CSV = {"escape": '"', "mode": "PERMISSIVE"}
 # A quoted field, doubled quotes and line breaks included.
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
+# A field: quoted parts and other text up to the next comma; a lone quote is text.
+FIELD = "(?:" + QUOTED_FIELD + '|[^,"]++|")*+'
+
 _TEXT_SCHEMA = ", ".join(f"`{c}` STRING" for c in RAW_INCIDENT_COLUMNS)
 
 
@@ -103,6 +106,35 @@ def header_names(text) -> Column:
     return F.transform(names, lambda n: F.regexp_replace(F.regexp_replace(n, '^"|"$', ""), '""', '"'))
 
 
+def text_fields(text: str) -> Column:
+    """A record's fields, however many: quotes around a whole field removed, empty fields null."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col(text)), F.lit(",(" + FIELD + ")"), 1)
+    plain = lambda f: F.when(f.rlike(r"\A" + QUOTED_FIELD + r"\z"),
+                             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f)
+    return F.transform(fields, lambda f: F.nullif(plain(f), F.lit("")))
+
+
+def bind_named_fields(lines: DataFrame) -> DataFrame:
+    """Records of landed files with their fields bound by the names in their own file's header (its line 1).
+
+    A name means the column it equals once case and all but ASCII letters and digits are ignored; the first of equal
+    names counts and unknown names are ignored.  ``problem`` tells why a record can't be bound: 'no_id' where the
+    header names no id, 'width' where the record has another number of fields than the header; otherwise it is null.
+    """
+    first = strict_records(lines.filter("line_no = 1").dropDuplicates(["file_id"]))
+    bare = lambda c: F.lower(F.regexp_replace(c, "[^A-Za-z0-9]", ""))
+    names = first.select("file_id", F.transform(text_fields("text"), bare).alias("_names"))
+    heads = names.select("file_id", F.size("_names").alias("_width"), F.array(
+        *(F.coalesce(F.array_position("_names", c.replace("_", "")), F.lit(0)).cast("int") for c in RAW_INCIDENT_COLUMNS))
+        .alias("_at"))
+    records = strict_records(lines).filter(~F.col("is_header")).withColumn("_fields", text_fields("text"))
+    problem = (F.when(F.coalesce(F.get("_at", F.lit(RAW_INCIDENT_COLUMNS.index("id"))), F.lit(0)) == 0, "no_id")
+               .when(F.size("_fields") != F.col("_width"), "width"))
+    field = lambda i: F.get("_fields", F.get("_at", F.lit(i)) - 1)
+    return records.join(heads, "file_id", "left").select(
+        "file_id", "line_no", "text", problem.alias("problem"), *(field(i).alias(c) for i, c in enumerate(RAW_INCIDENT_COLUMNS)))
+
+
 def bind_text_fields(records: DataFrame, options: dict | None = None) -> DataFrame:
     """Parse each record's text into the 30 incident fields (raw snake-case names), by position.
 

@@ -69,3 +69,20 @@ def test_long_quoted_fields_and_blank_headers(spark):
     assert [tuple(r) for r in landed.record_widths(lines).collect()] == [(1, 3, 2)]
     heads = {r["file_id"]: (r["n_names"], r["matches"], r["first_mismatch"]) for r in landed.check_headers(lines).collect()}
     assert heads == {1: (30, True, None), 2: (0, False, 1)}
+
+
+def test_fields_follow_the_header_of_their_file(spark):
+    # Made-up landed lines: reordered and respelt headers, a repeated name, wrong widths, and a file that names no ID.
+    from blotter.sources.landed import bind_named_fields
+
+    files = {1: ["\ufeffCase Number,id,Extra,ID,F.B.I. code\r", 'JA1,7,x,8,"a ""b"", c"\r', "JA2,9\r", '"",3,,4, 06 \r'],
+             2: ["Block,Year", "x,2020"], 3: ["", "1,2"], 4: ['"ID","Block"', '5,"two', 'lines"', '6,a"b']}
+    rows = [(f, n + 1, 1, 0, line) for f, lines in files.items() for n, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "file_id long, line_no int, run_id long, feed int, line string")
+    got = {(r["file_id"], r["line_no"]): r for r in bind_named_fields(lines).collect()}
+    assert {k: r["problem"] for k, r in got.items()} == {
+        (1, 2): None, (1, 3): "width", (1, 4): None, (2, 2): "no_id", (3, 2): "no_id", (4, 2): None, (4, 4): None}
+    pick = lambda k, *names: tuple(got[k][n] for n in names)
+    assert pick((1, 2), "id", "case_number", "fbi_code", "block") == ("7", "JA1", 'a "b", c', None)
+    assert pick((1, 4), "id", "case_number", "fbi_code") == ("3", None, " 06 ")
+    assert pick((4, 2), "id", "block") == ("5", "two\nlines") and pick((4, 4), "block") == ('a"b',)

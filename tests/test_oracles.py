@@ -74,6 +74,9 @@ EXACT = [
     ("forecast", "area_weekly_forecast", "AREA_WEEKLY_FORECAST_SQL"),
     ("clean", "clean_incident_table", "CLEAN_INCIDENT_TABLE_SQL"),
     ("clean", "near_repeat_incidents", "NEAR_REPEAT_INCIDENTS_SQL"),
+    ("hotspots", "crime_hotspots", "CRIME_HOTSPOTS_SQL"),
+    ("revisions", "published_count_revisions", "PUBLISHED_COUNT_REVISIONS_SQL"),
+    ("landed", "load_files_by_header", "LOAD_FILES_BY_HEADER_SQL"),
     ("ledger", "merge_current_incidents", "MERGE_CURRENT_INCIDENTS_SQL"),
     ("ledger", "incident_history_scd2", "INCIDENT_HISTORY_SCD2_SQL"),
 ]
