@@ -35,6 +35,8 @@ SHINGLE = 5
 BANDS, ROWS = 40, 3
 #: Shingles that one cell holds at most (8 bytes each), its largest document apart.
 CELL_SHINGLES = 2_000_000
+#: Tasks over which the rows of a block of several cells are spread while their cells are counted out.
+SPREAD = 64
 FANOUT = 8
 
 _SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -240,6 +242,19 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     return posts.join(heads, "key").select("block", "doc_id", "n_shingles").distinct()
 
 
+def _with_cells(blocks: DataFrame, cell_shingles: int) -> DataFrame:
+    """``blocks`` with the number of cells each block is cut into.
+
+    Only blocks of several cells are looked up, and in SPREAD parts, so that a large block's rows meet their number
+    in as many tasks.
+    """
+    cells = (blocks.groupBy("block").agg(F.ceil(F.sum("n_shingles") / cell_shingles).cast("int").alias("cells"))
+             .filter("cells > 1").withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    parts = blocks.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+    return (parts.join(cells, ["block", "_part"], "left")
+            .select("block", "doc_id", "n_shingles", F.coalesce("cells", F.lit(1)).alias("cells")))
+
+
 def near_duplicates(docs: DataFrame, cell_shingles: int = CELL_SHINGLES) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -256,8 +271,7 @@ def near_duplicates(docs: DataFrame, cell_shingles: int = CELL_SHINGLES) -> Data
     nodes = known.groupBy(*same).agg(F.min("doc_id").alias("node"))
     firsts = known.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     blocks = written(_blocks(firsts), "blocks")
-    cells = (blocks.groupBy("block").agg(F.ceil(F.sum("n_shingles") / cell_shingles).cast("int").alias("cells")))
-    placed = written(blocks.join(cells, "block"), "places")
+    placed = written(_with_cells(blocks, cell_shingles), "places")
     own = F.pmod(F.xxhash64("doc_id"), F.col("cells")).cast("int")
     every = F.sequence(F.lit(0), F.col("cells") - 1)
     places = placed.select("block", "doc_id", F.explode(F.when(F.col("doc_id") == F.col("block"), every)
