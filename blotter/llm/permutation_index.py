@@ -4,7 +4,8 @@ A vector is represented by its ``PREFIX`` nearest pivots, in order.  The index i
 an inverted file for each pivot: the place that the pivot has in every vector's
 order.  A query reads the files of its own pivots only, which give the footrule
 distance between its order and every other; the inner product is computed for
-the part ``RERANKED`` of vectors that are nearest by it.
+the part ``RERANKED`` of vectors that are nearest by it, and ``SPARE`` more: the
+nearest are a larger part of a small block.
 
 The index is cut into blocks of about ``BLOCK`` vectors, and the queries into
 groups of about ``GROUP``; a task searches one block for one group.  Equal vectors
@@ -25,8 +26,8 @@ from blotter.llm.store import documents, written
 
 NEAREST, EVERY = 20, 20
 PIVOTS, PREFIX = 256, 128
-#: Part of a block whose inner products are computed for a query, and how many vectors at least.
-RERANKED, FEWEST = 0.15, 3_000
+#: Part of a block whose inner products are computed for a query, and how many vectors on top.
+RERANKED, SPARE = 0.15, 550
 #: Vectors held by so many ids are always compared: missing one costs as many neighbours.
 COMMON = 5
 BLOCK, GROUP = 16_384, 4_096
@@ -81,7 +82,7 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = orders.shape[1]
         files = np.full((PIVOTS, len(stored)), size, np.int16)  # absent pivots count as the place behind the last
         files[orders.T, np.arange(len(stored))] = np.arange(size, dtype=np.int16)[:, None]
-        most = max(FEWEST, int(RERANKED * len(stored)))
+        most = SPARE + int(RERANKED * len(stored))
         common = np.array([len(r[1]) >= COMMON for r in stored])
         hits = ([], [], [])
         for blob, _, own in asked:
@@ -120,12 +121,13 @@ def _numbers(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
 
 
-def nearest(table: DataFrame, every: int = EVERY) -> DataFrame:
+def nearest(table: DataFrame, every: int = EVERY, block: int = BLOCK, group: int = GROUP) -> DataFrame:
     """(query_id, rank, vec_id, score): the 20 nearest found for every row whose vec_id is divisible by ``every``.
 
     A row is never its own neighbour; ties go to the smaller vec_id.  Vectors that are null, zero or
     hold null or non-finite components take no part; all others have one length.  A table without
-    vectors gives an empty result.
+    vectors gives an empty result.  ``block`` and ``group`` are about how many vectors and queries a task
+    searches at once.
     """
     vectors = written(documents(table, "vec_id", "embedding").mapInArrow(_read, "vec_id long, vector binary"), "vectors")
     order = Window.partitionBy("vector").orderBy("vec_id")
@@ -136,7 +138,7 @@ def nearest(table: DataFrame, every: int = EVERY) -> DataFrame:
     index = written(distinct.mapInArrow(_ordered(pivots), "vector binary, ids array<long>, pivots array<int>"), "index")
     queries = vectors.filter(F.col("vec_id") % every == 0)
     asked = index.join(queries.select("vector").distinct(), "vector", "left_semi")
-    blocks, groups = (max(1, -(-rows.count() // size)) for rows, size in ((index, BLOCK), (asked, GROUP)))
+    blocks, groups = (max(1, -(-rows.count() // size)) for rows, size in ((index, block), (asked, group)))
     stored = index.select(F.pmod(F.xxhash64("vector"), F.lit(blocks)).alias("block"),
                           _numbers(groups).alias("part"),
                           "vector", "ids", "pivots")
