@@ -37,15 +37,34 @@ NOTICE, DRIFT = 100, 0.1
 
 #: Words that tell licenses apart.
 TELLING = ("affero lesser library noncommercial nc noderivatives noderivs nd sharealike sa "
+           "apache bsd mit isc zlib unlicense eclipse gpl lgpl agpl gfdl mpl epl cc0 artistic bsl "
            "0 1 2 3 4 5 v1 v2 v3 v4").split()
 #: Those of them that whole texts are told apart by, and how many more than its template a text may hold, as remarks.
 NAMES, REMARKS = "affero noncommercial noderivatives sharealike".split(), 2
 
 
+#: Identifiers that source files name their license by.
+IDENTIFIERS = (
+    "MIT ISC Zlib Unlicense BSD-2-Clause BSD-3-Clause Apache-1.0 Apache-1.1 Apache-2.0 BSL-1.0 EPL-1.0 EPL-2.0 MPL-1.0 MPL-1.1 "
+    "MPL-2.0 Artistic-1.0 Artistic-2.0 CC0-1.0 CC-BY-3.0 CC-BY-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0 GFDL-1.2-only GFDL-1.2-or-later "
+    "GFDL-1.3-only GFDL-1.3-or-later GPL-1.0-only GPL-1.0-or-later GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only "
+    "GPL-3.0-or-later LGPL-2.0-only LGPL-2.0-or-later LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only "
+    "LGPL-3.0-or-later AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later").split()
+
+
 def notices() -> dict[str, str]:
     """Short notices as licenses or their stewards publish them, for each version."""
     found = {"All-rights-reserved": "All rights reserved", "MIT": "Released under the MIT License",
              "CC0-1.0": "This work is licensed under a Creative Commons CC0 1.0 Universal License"}
+    found |= {"MIT-short": "is MIT licensed", "BSD-style": "BSD-style license",
+              "Unlicense": "This is free and unencumbered software released into the public domain"}
+    found |= {f"{name}-identifier": f"SPDX-License-Identifier: {name}" for name in IDENTIFIERS}
+    for version in ("1.0", "2.0"):
+        found[f"EPL-{version}"] = ("This program and the accompanying materials are made available under the terms of the "
+                                   f"Eclipse Public License v{version}")
+    for kind in ("GPL", "LGPL", "AGPL"):
+        for version in "123" if kind == "GPL" else "23" if kind == "LGPL" else "3":
+            found[f"{kind}-{version}.0-short"] = f"GNU {kind} v{version}"
     for version in ("1.0", "1.1", "2.0"):
         found[f"Apache-{version}"] = f"Licensed under the Apache License, Version {version}"
         found[f"MPL-{version}"] = ("This Source Code Form is subject to the terms of the Mozilla Public License, "

@@ -245,6 +245,20 @@ def test_license_notices_are_found_with_changed_words(spark):
     assert (first["start"], first["end"], first["coverage"]) == (2, 2 + len(notice), 1.0)
 
 
+def test_identifiers_and_short_notices_name_their_license(spark):
+    known = {f"// SPDX-License-Identifier: {name}\nint main() {{}}": f"{name}-identifier" for name in licenses.IDENTIFIERS}
+    known |= {"the code is MIT licensed, enjoy": "MIT-short", "under a BSD-style license that": "BSD-style",
+              "released as GNU GPL v3 software": "GPL-3.0-short", "released as GNU LGPL v3 software": "LGPL-3.0-short",
+              "made available under the terms of the Eclipse Public License v2.0": None,
+              "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which": "EPL-2.0",
+              "SPDX-License-Identifier: Unheard-2.0": None, "is GPL licensed": None, "a GNU make v3 file": None}
+    rows = list(enumerate(known))
+    found = {i: [] for i, _ in rows}
+    for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r["doc_id"]].append(r["license"])
+    assert {text: found[i] for i, text in rows} == {text: [name] if name else [] for text, name in known.items()}
+
+
 def test_licenses_are_told_from_their_siblings(spark):
     gnu, cc = "This work is licensed under the GNU {}", "This work is licensed under a Creative Commons Attribution{} License"
     whole = {name: text for name, text in licenses.published().items() if name.endswith("-text")}
@@ -356,6 +370,20 @@ def test_neighbours_match_all_products(spark):
     assert permutation_index.nearest(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_neighbours_come_from_every_block_of_the_index(spark):
+    # 8,000 vectors in four blocks; a query's inner products are computed for less than half of each.
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(8000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in permutation_index.nearest(rows, every=100, block=2000, group=30).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    assert permutation_index.SPARE + permutation_index.RERANKED * 2100 < 900
+    want = {q: set(np.argsort(-(vectors @ vectors[q]))[1:21]) for q in range(0, 8000, 100)}
+    assert set(found) == set(want) and sum(len(found[q] & want[q]) for q in want) >= 0.9 * 20 * len(want)
+
+
 def test_mix_reaches_shares(docs):
     tokens = np.array([900.0, 300, 300, 500])
     margins, wanted = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], [np.array([0.5, 0.5]), np.array([0.6, 0.4])]
