@@ -1,9 +1,9 @@
 """HTML extraction: the main text of web pages, judged by the style tree of their site.
 
 The pages of a host are merged into one tree.  Its nodes are places in the markup
-(the path of tags and classes from the root), and each page adds to its places what
-they hold: how the markup below looks, pairs of words, and link targets.  A place is important
-if that differs from page to page.  Importance is the mean surprise of finding these
+(the path of tags and classes from the root), and each page adds to its places all that
+they hold: how the markup below looks, every pair of words, and every link target.  A place is
+important if that differs from page to page.  Importance is the mean surprise of finding these
 things there: nothing if all pages have them, most if only one has.  So a menu or a
 footer stays unimportant when a few of its words change.  Copies of a page count once,
 as an article served under many addresses is no banner.  Places seen on fewer than
@@ -18,21 +18,25 @@ case, unless the page's only article is in them.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from heapq import nsmallest
+from functools import partial
+from hashlib import blake2b
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.store import documents, written
 
 FEW, LEAST = 8, 0.3
-#: Pairs of words and links of a place that one page adds to the tree; the same ones on every page that has them.
-HELD = 5
+#: Characters of markup for each part that the things held at a place are counted in, and the least number of parts.
+PART_CHARS, PARTS = 16_000_000, 32
+#: Words whose pairs a task gathers before it passes them on.
+GATHERED = 2_000_000
 #: Tasks that the pages of one host may be dealt over.
 HOST_PARTS = 64
 #: Levels of the tree; deeper elements count to the place above them.
@@ -159,25 +163,23 @@ def named_away(node: Node) -> bool:
     return any(words & DROPPED_WORDS and words <= DROPPED_WORDS | BESIDE for words in named)
 
 
-def holds(page: Node) -> dict[str, list[int]]:
-    """For each place of a page: checksums of how it looks, and of ``HELD`` of its links and pairs of words."""
+def holds(page: Node) -> dict[str, list[list[str]]]:
+    """For each place of a page: how it looks, its links, and the words of its texts."""
     looks: dict[str, list[str]] = {}
-    found: dict[str, set[str]] = {}
+    found: dict[str, list[list[str]]] = {}
     stack = [page]
     while stack:
         node = stack.pop()
-        own = found.setdefault(node.place, set())
+        own = found.setdefault(node.place, [])
         if node.target:
-            own.add(f"href={node.target}")
+            own.append([f"\nhref={node.target}"])
         for part in node.parts:
             if isinstance(part, Node):
                 looks.setdefault(node.place, []).append(part.tag)
                 stack.append(part)
-            else:
-                words = part.lower().split()
-                own.update(map(" ".join, zip(words, words[1:])) if len(words) > 1 else words)
-    check = lambda text: zlib.crc32(text.encode("utf-8", "replace"))
-    return {place: [check("\n".join(looks.get(place, []))), *nsmallest(HELD, map(check, own))] for place, own in found.items()}
+            elif words := part.lower().split():
+                own.append(words)
+    return {place: [["\n".join(["", *looks.get(place, [])])], *texts] for place, texts in found.items()}
 
 
 def _only_article(page: Node) -> set[int]:
@@ -217,42 +219,150 @@ def extract(page: Node, low: set[str]) -> str:
     return " ".join("".join(out).split())
 
 
-SEEN = "host string, copy long, place string, held long"
+#: Things held at a place, with the host and the number of pages of each; those of one place are dealt over parts by checksum.
+HELD = "place string, part long, hosts array<long>, held array<int>, pages array<long>"
 #: Stands for the page itself among the things that a place holds.
-_PAGE = -1
+_PAGE = 0
+#: Makes the checksum of two words depend on their order.
+_ORDER = np.uint64(0x9E3779B97F4A7C15)
+
+
+class _Checksums(dict):
+    """Words and their checksums of 64 bits."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = found = int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
+        return found
+
+
+class _Gathered:
+    """What the places of some pages hold."""
+
+    def __init__(self):
+        self.checksums, self.places = _Checksums(), {}
+        self.words, self.lengths = [], []  # of all texts
+        self.hosts, self.place, self.texts = [], [], []  # of each place on each page
+
+    def add(self, host: int, page: Node) -> None:
+        for place, texts in holds(page).items():
+            for words in texts:
+                self.words.extend(map(self.checksums.__getitem__, words))
+                self.lengths.append(len(words))
+            self.hosts.append(host)
+            self.place.append(self.places.setdefault(place, len(self.places)))
+            self.texts.append(len(texts))
+
+    def dealt(self, parts: int) -> pa.RecordBatch:
+        """Rows of ``HELD``: every pair of words, and texts of one word, with the number of pages that have them there."""
+        word, length, views = np.array(self.words, np.uint64), np.array(self.lengths), len(self.hosts)
+        text = np.repeat(np.arange(len(length)), length)
+        alone, followed = length[text] == 1, np.append(text[1:] == text[:-1], False)
+        thing = np.where(alone, word, word * _ORDER + np.roll(word, -1))[alone | followed]
+        view = np.repeat(np.arange(views), self.texts)[text[alone | followed]]
+        part, held = (found.astype(np.int64) for found in (thing % np.uint64(parts), thing // np.uint64(parts) % np.uint64(2**32)))
+        part, view = np.append(part, np.zeros(views, np.int64)), np.append(view, np.arange(views))
+        held = np.append(np.maximum(held, _PAGE + 1), np.full(views, _PAGE))
+        key, held, _ = _distinct(view * parts + part, held)
+        view, part = np.divmod(key, parts)
+        # A site is a place on a host.
+        hosts, place = np.array(self.hosts, np.int64), np.array(self.place)
+        order = np.lexsort((hosts, place))
+        first = _starts(place[order], hosts[order])
+        site = np.empty_like(order)
+        site[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, views)))
+        key, held, pages = _distinct(part * len(first) + site[view], held)
+        part, site = np.divmod(key, len(first))
+        hosts, place = hosts[order[first]][site], place[order[first]][site]
+        first = _starts(part, place)
+        ends = pa.array(np.append(first, len(part)), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(column)) for column in (hosts, held.astype(np.uint32).view(np.int32), pages)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(self.places), pa.string()).take(pa.array(place[first])), pa.array(part[first]), *lists], _names(HELD))
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where sorted rows differ from the row before."""
+    return np.flatnonzero(np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0)))
+
+
+def _distinct(key: np.ndarray, held: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different rows in order, and how often each is there; keys are 0 or more, and ``held`` has 32 bits."""
+    if times is None and key.max() < 2**31:  # both fit into one number, which sorts faster
+        rows = np.sort(key << 32 | held)
+        first = _starts(rows)
+        return rows[first] >> 32, rows[first] & (2**32 - 1), np.diff(np.append(first, len(rows)))
+    order = np.lexsort((held, key))
+    key, held = key[order], held[order]
+    first = _starts(key, held)
+    return key[first], held[first], np.add.reduceat(np.ones_like(order) if times is None else times[order], first)
+
+
+def _held(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    gathered = _Gathered()
+    for batch in batches:
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
+            gathered.add(host, parse(html.as_py() or ""))
+            if len(gathered.words) >= GATHERED:
+                yield gathered.dealt(parts)
+                gathered = _Gathered()
+    if gathered.hosts:
+        yield gathered.dealt(parts)
 
 
-def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [(host, copy, place, thing)
-                for host, copy, html in zip(batch.column("host").to_pylist(), batch.column("copy").to_pylist(), batch.column("html"))
-                for place, things in holds(parse(html.as_py() or "")).items() for thing in {_PAGE, *things}]
-        columns = list(zip(*rows)) or [()] * 4
-        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         [part.split()[0] for part in SEEN.split(", ")])
+COUNTED = "host long, place string, pages long, things long, logs double"
+
+
+def _counted(held: pa.Table) -> pa.Table:
+    """Sums over one part of a place, for each host and (host null) for all: pages, things, and n log n of things on n pages."""
+    hosts, things, times = (pc.list_flatten(held[name]).to_numpy() for name in ("hosts", "held", "pages"))
+    first, things = _starts(hosts), things.view(np.uint32).astype(np.int64)
+    names, number = np.unique(hosts[first], return_inverse=True)
+    number = np.repeat(number, np.diff(np.append(first, len(hosts))))
+    tables = []
+    for site, labels in ((number, pa.array(names)), (np.zeros_like(number), pa.nulls(1, pa.int64()))):
+        site, thing, n = _distinct(site, things, times)
+        first, pages = _starts(site), np.where(thing == _PAGE, n, 0)
+        sums = [np.add.reduceat(column, first) for column in (pages, n - pages, (n - pages) * np.log(n))]
+        tables.append(pa.Table.from_arrays([labels, pa.repeat(held["place"][0], len(labels)), *map(pa.array, sums)], _names(COUNTED)))
+    return pa.concat_tables(tables)
+
+
+def _once(pages: DataFrame) -> DataFrame:
+    """(host, html) without further copies of a page on its host; only pages that have copies are moved for it."""
+    pages = pages.select("host", F.xxhash64("html").alias("copy"), "html")
+    copied = written(pages.groupBy("host", "copy").count().filter("count > 1").drop("count"), "copied")
+    found = pages.join(copied, ["host", "copy"], "left_semi").dropDuplicates(["host", "copy"])
+    return pages.join(copied, ["host", "copy"], "left_anti").unionByName(found).select("host", "html")
+
+
+def styles(pages: DataFrame) -> DataFrame:
+    """``COUNTED`` for each place of each host's style tree, and (host null) of all hosts together, from (host, html)."""
+    parts = max(PARTS, (pages.agg(F.sum(F.length("html"))).first()[0] or 0) // PART_CHARS)
+    held = _once(pages).mapInArrow(partial(_held, parts=parts), HELD)
+    counted = held.repartition(parts, "place", "part").groupBy("place", "part").applyInArrow(_counted, COUNTED)
+    return (counted.groupBy("host", "place")
+            .agg(*(F.sum(name).alias(name) for name in ("pages", "things", "logs"))))
 
 
-def _importance(seen: DataFrame, *site: str) -> DataFrame:
-    """pages and importance of each place, per site or over all; 1 is that of the site's most important place.
+def _importance(counted: DataFrame) -> DataFrame:
+    """pages and importance of each place; 1 is that of the site's most important place.
 
     Something that n of N pages hold at a place is worth log(N / n) of log(N).
     """
-    counts = seen.groupBy(*site, "place", "held").agg(F.sum("pages").alias("n"))
-    other = F.when(F.col("held") != _PAGE, F.col("n"))
-    found = counts.groupBy(*site, "place").agg(
-        F.max(F.when(F.col("held") == _PAGE, F.col("n"))).alias("pages"), (F.sum(other * F.log("n")) / F.sum(other)).alias("_log"))
-    surprise = F.greatest(1 - F.col("_log") / F.log(F.greatest("pages", F.lit(2))), F.lit(0.0))
-    most = F.max(F.when(F.col("pages") >= FEW, F.col("importance"))).over(Window.partitionBy(*site or [F.lit(0)]))
-    return (found.withColumn("importance", surprise)
+    surprise = F.greatest(1 - F.col("logs") / F.col("things") / F.log(F.greatest("pages", F.lit(2))), F.lit(0.0))
+    most = F.max(F.when(F.col("pages") >= FEW, F.col("importance"))).over(Window.partitionBy("host"))
+    return (counted.select("host", "place", "pages", surprise.alias("importance"))
             .withColumn("importance", F.when(most > 0, F.col("importance") / most).otherwise(0.0)))
 
 
 def low_places(pages: DataFrame) -> DataFrame:
     """(host, low): the places of each host's style tree whose importance is low."""
-    views = pages.select("host", F.xxhash64("html").alias("copy"), "html").mapInArrow(_seen, SEEN)
-    seen = written(views.distinct().groupBy("host", "place", "held").agg(F.count("*").alias("pages")), "styles")
-    own, overall = _importance(seen, "host"), _importance(seen)
+    found = _importance(written(styles(pages), "styles"))
+    own, overall = found.filter("host is not null"), found.filter("host is null")
     joint = own.join(overall.select("place", F.col("importance").alias("_all"), F.col("pages").alias("_pages")), "place")
     judged = F.when(F.col("pages") >= FEW, F.col("importance")).when(F.col("_pages") >= FEW, F.col("_all"))
     # A branch is as important as the most important place in it; places not judged count as important.
@@ -285,7 +395,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = (documents(pages, "page_id", "url", "html")
-             .withColumn("page_id", F.col("page_id").cast("long")).withColumn("host", host))
+             .withColumn("page_id", F.col("page_id").cast("long")).withColumn("host", F.xxhash64(host)))
     # The pages of a large host are dealt over many tasks, each of which gets the host's places.
     low = written(low_places(pages), "low-places").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
     pages = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))

@@ -6,6 +6,7 @@ All texts, credentials and corruptions here are made up for the tests.
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 from random import Random
 
@@ -336,6 +337,42 @@ def test_only_whole_class_names_count_and_articles_stay_whole(spark):
                                                     "Text 5 and block end 5"]
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_all_words_of_a_place_count(spark, monkeypatch, parts):
+    """Counts equal a plain count over all pairs of words, however many parts they are dealt over."""
+    monkeypatch.setattr(site_style_tree, "PARTS", parts)
+    draw = Random(8)
+    words = [a + b for a in "ka lo mi ru te".split() for b in "na po ri du".split()]
+    rows = [(k % 3, f"<p>{' '.join(draw.choices(words, k=draw.randint(2, 90)))}</p><ul><li>Home</ul>") for k in range(60)]
+    things, pages = defaultdict(Counter), Counter()
+    for host, html in set(rows):
+        text = re.search("<p>(.*)</p>", html)[1].split()
+        for site in (host, None):
+            things[site, "/p"].update({"looks", *zip(text, text[1:])})
+            pages[site, "/p"] += 1
+    found = {(r["host"], r["place"]): r for r in site_style_tree.styles(
+        spark.createDataFrame(rows + rows[:20], "host long, html string")).collect()}
+    for key, counts in things.items():
+        assert (found[key]["pages"], found[key]["things"]) == (pages[key], sum(counts.values()))
+        assert found[key]["logs"] == pytest.approx(sum(n * np.log(n) for n in counts.values()))
+
+
+@pytest.mark.parametrize("least", [0, 2**40])
+def test_rows_are_counted_whatever_their_size(least):
+    rows = [(least + k % 3, 2**32 - 1 - k % 4) for k in range(30)]
+    found = site_style_tree._distinct(*np.array(rows).T)
+    assert list(zip(*(column.tolist() for column in found))) == [(*row, n) for row, n in sorted(Counter(rows).items())]
+
+
+def test_a_few_common_words_do_not_hide_an_article(spark):
+    """Whichever words the articles of a site share, and whatever their checksums, most of their text is their own."""
+    pairs = (f"{a}{b} {c}{d}" for a in "bdfgklmnprst" for b in "aeiouy" for c in "bdfgklmnprst" for d in "aeiouy")
+    shared = "<br>".join(sorted(pairs, key=lambda pair: zlib.crc32(pair.encode()))[:8])
+    rows = [(i, f"http://a.example/{i}", f"<div><p>{shared}<br>{' '.join(f'w{i}x{k}' for k in range(60))}</p></div>"
+                                         f"<div class=x><b>number {i} of this site</b></div>") for i in range(20)]
+    assert "w7x1 w7x2" in texts_of(spark, rows)[7]
+
+
 @pytest.mark.parametrize("part", ["<a ", "<a>", "<a></b>", "<div><b>", "<!x", "<p><a>", "<a x='", '<a "', "<script>", "</p", "<li>x"])
 def test_broken_markup_takes_linear_time(part):
     import time
